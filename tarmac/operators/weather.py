@@ -289,45 +289,73 @@ def join_weather(flights: DataFrame, daily: DataFrame, date_col: str = "FlightDa
     return out.select(*base.columns, *WEATHER_COLUMNS)
 
 
-def fill_group_median(
+def fit_fill_values(
     df: DataFrame,
     cols: Sequence[str],
     by: str = "Month",
     scope: Sequence[str] = (),
-) -> DataFrame:
-    """Fill gaps with the median of the ``by`` group, then with the median of the partly filled column.
+) -> tuple[DataFrame, DataFrame]:
+    """Fill values of the two-round median fill: per (scope, by) group, then per scope.
 
-    With ``scope`` (for example ``("Origin",)``) both rounds run within each
-    scope value, so values never cross scopes and a scope without values
-    stays NULL. Both rounds are exact, interpolating medians over rows.
+    The second round is the median of each column after the first fill, so
+    it is computed over the partly filled rows. Both results are small
+    tables (groups x columns) that :func:`apply_fill_values` joins back.
     """
     cols = [c for c in cols if c in df.columns]
     scope = list(scope)
-    dtypes = dict(df.dtypes)
     first = df.groupBy(*scope, by).agg(*[F.median(c).alias(f"__m1_{c}") for c in cols])
-    filled = df.join(sized_broadcast(first), on=[*scope, by], how="left")
-    filled = filled.select(
-        *[
-            F.coalesce(F.col(c), F.col(f"__m1_{c}").cast(dtypes[c])).alias(c) if c in cols else F.col(c)
-            for c in df.columns
-        ]
-    )
+    filled = _apply_round(df, first, cols, [*scope, by], "__m1_")
     if scope:
         second = filled.groupBy(*scope).agg(*[F.median(c).alias(f"__m2_{c}") for c in cols])
-        side = sized_broadcast(second)
-        out = filled.join(side, on=scope, how="left")
     else:
         second = filled.agg(*[F.median(c).alias(f"__m2_{c}") for c in cols])
-        second = second.withColumn("__one", F.lit(1))
-        out = filled.withColumn("__one", F.lit(1)).join(F.broadcast(second), on="__one", how="left")
-    return out.select(
+    return first, second
+
+
+def _apply_round(df: DataFrame, values: DataFrame, cols: Sequence[str], keys: Sequence[str], prefix: str) -> DataFrame:
+    dtypes = dict(df.dtypes)
+    keys = list(keys)
+    if keys:
+        joined = df.join(sized_broadcast(values), on=keys, how="left")
+    else:
+        joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(values.withColumn("__one", F.lit(1))), on="__one", how="left")
+    return joined.select(
         *[
-            F.coalesce(F.col(c), F.col(f"__m2_{c}").cast(dtypes[c])).alias(c) if c in cols else F.col(c)
+            F.coalesce(F.col(c), F.col(f"{prefix}{c}").cast(dtypes[c])).alias(c) if c in cols else F.col(c)
             for c in df.columns
         ]
     )
 
 
+def apply_fill_values(
+    df: DataFrame,
+    values: tuple[DataFrame, DataFrame],
+    cols: Sequence[str],
+    by: str = "Month",
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Fill gaps with the group medians, then with the second-round medians (see :func:`fit_fill_values`)."""
+    cols = [c for c in cols if c in df.columns]
+    first, second = values
+    filled = _apply_round(df, first, cols, [*scope, by], "__m1_")
+    return _apply_round(filled, second, cols, list(scope), "__m2_")
+
+
+def fill_group_median(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: str = "Month",
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Fill gaps with the median of the ``by`` group, then with the median of the partly filled column.
+
+    With ``scope`` (for example ``("Origin",)``) both rounds run within each
+    scope value, so values never cross scopes and a scope without values
+    stays NULL. Both rounds are exact, interpolating medians over rows.
+    """
+    return apply_fill_values(df, fit_fill_values(df, cols, by, scope), cols, by, scope)
+
+
 def merge_weather(
     flights: DataFrame,
     daily: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,6 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: every task runs in this process, so a local
+        # folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No checkpoint folder is set: set spark.checkpoint.dir to a folder shared by all executors"
     )
@@ -53,9 +60,8 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
         return checkpoint_root(spark)
     except RuntimeError:
         os.makedirs(folder, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
-        return folder
+        return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
