@@ -69,7 +69,11 @@ def lowest_hash_rows(
         group_cols = ["__g"]
     n_rows = df.count()
     bits = _hash_bits(n_rows)
-    hashed = df.withColumn("__h", row_hash(cols, seed, salt)).withColumn("__b", _hash_bucket(F.col("__h"), bits))
+    h = row_hash(cols, seed, salt)
+    # Rows are ranked by the hash read as an unsigned number: buckets are its
+    # leading bits, and flipping the sign bit makes the signed order inside
+    # a bucket (and with a single bucket) the same unsigned order.
+    hashed = df.withColumn("__h", h.bitwiseXOR(F.lit(-(2**63)))).withColumn("__b", _hash_bucket(h, bits))
 
     counts = hashed.groupBy(*group_cols, "__b").agg(F.count("*").alias("__cnt"))
     w = Window.partitionBy(*group_cols).orderBy("__b")

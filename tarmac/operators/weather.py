@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import sized_broadcast
+from tarmac.session import ensure_checkpointing
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -75,7 +76,7 @@ def nearest_station(
     stations: DataFrame,
     point_key: str = "code",
     station_key: str = "station",
-    finest_level: int = 10,
+    finest_level: int | None = None,
     coarsest_level: int = 2,
 ) -> DataFrame:
     """For each point with coordinates, the nearest station by haversine distance.
@@ -95,7 +96,14 @@ def nearest_station(
     sts = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.col(station_key).alias("__st"), F.col("lat").alias("__slat"), F.col("lon").alias("__slon")
     )
-    remaining = pts.cache()
+    ensure_checkpointing(pts.sparkSession)
+    if finest_level is None:
+        # About one station per few cells at the start, a little finer because
+        # stations cluster near the points they serve.
+        n_st = max(1, sts.count())
+        finest_level = int(min(12, max(coarsest_level, round((math.log2(max(n_st / 4, 1)) + 1) / 2) + 2)))
+    # Each level's inputs are checkpointed so the plan does not grow with the levels.
+    remaining = pts.checkpoint()
     settled: list[DataFrame] = []
     levels = list(range(finest_level, coarsest_level - 1, -1)) + [0]
     for level in levels:
@@ -124,9 +132,9 @@ def nearest_station(
         )
         found = best.filter(F.col("__best.__d") <= _covered_km(F.col("__plat"), level)).select(
             "__pt", F.col("__best.__st").alias("__st"), F.col("__best.__d").alias("__d")
-        ).cache()
+        ).checkpoint()
         settled.append(found)
-        remaining = remaining.join(found.select("__pt"), on="__pt", how="left_anti").cache()
+        remaining = remaining.join(found.select("__pt"), on="__pt", how="left_anti").checkpoint()
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
