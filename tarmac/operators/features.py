@@ -29,6 +29,9 @@ CODED = (AIRLINE, "Origin", "Dest")
 BASELINE_FEATURES = (AIRLINE, "Origin", "Dest", "Month", "DayOfWeek", "DepHour", "is_weekend", "route_freq")
 ENGINEERED = ("origin_day_volume", "te_origin_month", "te_route")
 WEATHER_FEATURES = MEASURES + tuple(DEST_PREFIX + m for m in MEASURES)
+TARGET_ENCODINGS = ((("Origin", "Month"), "te_origin_month"), (("Origin", "Dest"), "te_route"))
+# Folds for the out-of-fold target encodings of training rows.
+ENCODING_FOLDS = 5
 
 
 # ---------------------------------------------------------------- fitting
@@ -131,9 +134,17 @@ class FeatureModel:
     medians: dict[str, float] = field(default_factory=dict)
     scaler: dict[str, tuple[float, float]] = field(default_factory=dict)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add every feature column (as DOUBLE) to raw cleaned (or merged) rows."""
+    def transform(self, df: DataFrame, train: bool = False) -> DataFrame:
+        """Add every feature column (as DOUBLE, prefixed ``f_``) to raw cleaned (or merged) rows.
+
+        With ``train=True`` the rows are the training rows the encodings were
+        fitted on, and each row's target encodings are computed out of fold
+        (from the other folds' rows of its key), so a row's own label never
+        feeds its own feature. Other rows use the fitted lookup tables.
+        """
         out = df
+        if train and any(name in self.features for _, name in TARGET_ENCODINGS):
+            out = out.withColumn("__fold", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(ENCODING_FOLDS)))
         if "dict_airline" in self.tables and dict(df.dtypes).get(AIRLINE) == "string":
             out = apply_dictionary(out, AIRLINE, self.tables["dict_airline"], null_code=0, value_name="carrier")
         for c in ("Origin", "Dest"):
@@ -163,6 +174,8 @@ class FeatureModel:
             stats = self.tables["te_route"].withColumnRenamed("Origin", "__o").withColumnRenamed("Dest", "__d")
             out = lookup_with_default(out, stats, ["__o", "__d"], "te_route", self.defaults["te_route"])
             out = out.drop("__o", "__d")
+        if "__fold" in out.columns:
+            out = self._out_of_fold(out).drop("__fold")
         casts = {}
         for c in self.features:
             value = F.col(c).cast("double")
@@ -178,6 +191,24 @@ class FeatureModel:
                 out = out.withColumn(c, F.col(f"__raw_{c}")).drop(f"__raw_{c}")
         return out
 
+    def _out_of_fold(self, out: DataFrame, label: str = LABEL) -> DataFrame:
+        raw = {"Origin": "__raw_Origin", "Dest": "__raw_Dest", "Month": "Month"}
+        for keys, name in TARGET_ENCODINGS:
+            if name not in self.features:
+                continue
+            cols = [raw[k] for k in keys]
+            per = out.groupBy(*cols, "__fold").agg(
+                F.sum(F.col(label).cast("double")).alias("__s"), F.count("*").alias("__c")
+            )
+            totals = per.groupBy(*cols).agg(F.sum("__s").alias("__s_all"), F.sum("__c").alias("__c_all"))
+            rest = F.col("__c_all") - F.col("__c")
+            oof = per.join(totals, on=cols).select(
+                *cols, "__fold", F.when(rest > 0, (F.col("__s_all") - F.col("__s")) / rest).alias("__oof")
+            )
+            out = out.join(oof, on=[*cols, "__fold"], how="left")
+            out = out.withColumn(name, F.coalesce(F.col("__oof"), F.lit(self.defaults[name]))).drop("__oof")
+        return out
+
     def feature_columns(self) -> list[str]:
         return [f"f_{c}" for c in self.features]
 
@@ -248,12 +279,12 @@ def fit_feature_model(
         features += list(ENGINEERED)
     model = FeatureModel(features=features, tables=tables, defaults=defaults)
     if impute or scale:
-        prepared = model.transform(train)
+        prepared = model.transform(train, train=True)
         cols = [f"f_{c}" for c in features]
         if impute:
             med = fit_medians(prepared.select(*cols), cols).collect()
             model.medians = {r["feature"][2:]: r["train_median"] for r in med}
-            prepared = model.transform(train)
+            prepared = model.transform(train, train=True)
         if scale:
             stats = fit_scaler(prepared.select(*cols), cols).collect()
             model.scaler = {r["feature"][2:]: (r["mean"], r["scale"]) for r in stats}

@@ -27,7 +27,7 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 THRESHOLD = 0.5
 CUTS = (("fixed_0.35", 0.35), ("fixed_0.5", 0.5))
-PIPELINE_VERSION = "1"
+PIPELINE_VERSION = "2"
 OUTPUT_KEYS = ("FlightDate", "Origin", "Dest")
 
 
@@ -79,11 +79,11 @@ def _fit_pipeline(spark, data, weather: bool, kinds: tuple[str, ...], forest_tre
     fm = feat.fit_feature_model(data, train, weather=weather, impute=True, scale=False)
     cols = fm.feature_columns()
     fitted = {}
-    prepared = fm.transform(train).cache()
+    prepared = _materialize(spark, fm.transform(train, train=True), "prepared_train")
     if "logistic" in kinds:
         stats = feat.fit_scaler(prepared.select(*cols), cols).collect()
         fm_lr = dataclasses.replace(fm, scaler={r["feature"][2:]: (r["mean"], r["scale"]) for r in stats})
-        lr_train = _weighted(fm_lr.transform(train))
+        lr_train = _weighted(fm_lr.transform(train, train=True))
         fitted["logistic"] = (fm_lr, models.fit_logistic(lr_train, cols))
     if "forest" in kinds:
         fitted["forest"] = (fm, models.fit_random_forest(_weighted(prepared), cols, trees=forest_trees))
@@ -223,7 +223,7 @@ def time_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("split") == "test", F.col(feat.LABEL).cast("double"))).alias("test_rate"),
     ).withColumn("__one", F.lit(1))
     scores = _test_scores(spark, data_dir, True, "time", kinds, models.FOREST_TREES)
-    report = _test_report(scores, extra=True).withColumn("__one", F.lit(1))
+    report = _test_report(scores, extra=True).drop("n_test").withColumn("__one", F.lit(1))
     joined = report.join(F.broadcast(sizes), on="__one")
     return joined.select(
         "model", "n_train", "n_test", "train_rate", "test_rate", "accuracy", "precision", "recall", "f1", "auc",
@@ -334,5 +334,5 @@ def weather_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = split_flights(spark, data_dir, True, "stratified")
     train = data.filter(F.col("split") == "train")
     fm = feat.fit_feature_model(data, train, weather=True, impute=True, scale=False)
-    table = fm.transform(data)
+    table = fm.transform(train, train=True).unionByName(fm.transform(data.filter(F.col("split") == "test")))
     return table.select("FlightDate", feat.LABEL, "split", *[F.col(f"f_{c}").alias(c) for c in fm.features])
