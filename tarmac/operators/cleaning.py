@@ -253,3 +253,35 @@ def duplicate_rows(raw: DataFrame, shown: list[str]) -> DataFrame:
     cols = raw.columns
     counted = raw.groupBy(*cols).agg(F.count("*").alias("copies")).filter(F.col("copies") >= 2)
     return counted.select(*shown, "copies")
+
+
+# ---------------------------------------------------------------- single steps
+# The steps of ``clean_rows`` as separate operators, for tables with other
+# column sets. Each skips columns that are absent.
+
+
+def drop_missing(df: DataFrame, cols=REQUIRED, tokens=MISSING_TOKENS) -> DataFrame:
+    """Drop rows where any of ``cols`` is NULL or a missing-value token."""
+    present = [c for c in cols if c in df.columns]
+    return df.filter(~missing_required(df, present, tokens))
+
+
+def coerce_measures(df: DataFrame, cols=MEASURES, fill: float = 0.0) -> DataFrame:
+    """Cast measure columns to FLOAT; unparsable, NaN and missing values become ``fill``."""
+    dtypes = dict(df.dtypes)
+    return df.withColumns({c: to_measure(c, dtypes[c], fill) for c in cols if c in dtypes})
+
+
+def coerce_small_ints(df: DataFrame, cols=CALENDAR_PARTS + FLAGS, fill: int = 0) -> DataFrame:
+    """Cast calendar parts and flags to TINYINT, with missing as ``fill``."""
+    return df.withColumns({c: to_small_int(c, fill) for c in cols if c in df.columns})
+
+
+def drop_flagged(df: DataFrame, flags=FLAGS) -> DataFrame:
+    """Keep rows whose flags are all 0 (missing reads as 0); a no-op unless every flag exists."""
+    return df.filter(~flagged(df, flags))
+
+
+def drop_columns(df: DataFrame, cols=DROPPED) -> DataFrame:
+    """Remove the listed columns where present."""
+    return df.drop(*[c for c in cols if c in df.columns])

@@ -289,3 +289,20 @@ def fit_feature_model(
             stats = fit_scaler(prepared.select(*cols), cols).collect()
             model.scaler = {r["feature"][2:]: (r["mean"], r["scale"]) for r in stats}
     return model
+
+
+def select_features(df: DataFrame, required, optional=(), label: str = LABEL) -> DataFrame:
+    """Project the feature list: required columns must exist, optional ones are kept when present."""
+    missing = [c for c in [*required, label] if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*required, *[c for c in optional if c in df.columns], label)
+
+
+def drop_all_null_columns(df: DataFrame, candidates) -> DataFrame:
+    """Remove candidate columns that hold no value at all (one aggregate over the table)."""
+    present = [c for c in candidates if c in df.columns]
+    if not present:
+        return df
+    counts = df.agg(*[F.count(c).alias(c) for c in present]).first()
+    return df.drop(*[c for c in present if counts[c] == 0])

@@ -375,3 +375,15 @@ def merge_weather(
     if scope:
         joined = joined.filter(F.col(scope[0]).isNotNull())
     return fill_group_median(joined, WEATHER_COLUMNS, by="Month", scope=scope)
+
+
+def prefix_columns(daily: DataFrame, prefix: str = DEST_PREFIX, keys=("date", "Origin")) -> DataFrame:
+    """Re-key the daily table for a second role: measures get ``prefix``, keys keep their names."""
+    return daily.withColumnsRenamed({c: prefix + c for c in daily.columns if c not in keys})
+
+
+def dedup_keep_last(df: DataFrame, keys, order_by: str) -> DataFrame:
+    """One whole row per key: the one with the greatest ``order_by`` (a partial-aggregating ``max_by``)."""
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_by)).alias("__row"))
+    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)

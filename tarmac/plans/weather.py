@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import weather
 from tarmac.operators.joins import sized_broadcast
-from tarmac.plans.flights import cleaned_flights
+from tarmac.operators import cleaning
+from tarmac.plans.flights import cleaned_flights, cleaned_text_flights
 from tarmac.session import read_table, work_dir
 from tarmac.sources.files import write_csv, write_parquet, write_partitioned
 
@@ -112,9 +113,18 @@ def merged_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.join_weather(cleaned_flights(spark, data_dir), normalize_weather(spark, data_dir))
 
 
+def _merged(spark: SparkSession, data_dir: str, scope=()) -> DataFrame:
+    # The weather is joined and filled on rows with the airline as text, and
+    # the airline is encoded last with a dictionary fitted on the cleaned rows,
+    # so the median passes do not carry the dictionary join.
+    text_rows = cleaned_text_flights(spark, data_dir)
+    merged = weather.merge_weather(text_rows, normalize_weather(spark, data_dir), scope=scope)
+    return cleaning.encode_airline(merged, cleaning.airline_dictionary(text_rows))
+
+
 def merged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned flights with weather at both ends, gaps filled by month then overall medians."""
-    return weather.merge_weather(cleaned_flights(spark, data_dir), normalize_weather(spark, data_dir))
+    return _merged(spark, data_dir)
 
 
 def merge_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,9 +142,7 @@ def merge_weather_by_origin(spark: SparkSession, data_dir: str, out_dir: str | N
     back from the partitioned table.
     """
     out = out_dir or work_dir(spark, "merge_weather_by_origin")
-    merged = weather.merge_weather(
-        cleaned_flights(spark, data_dir), normalize_weather(spark, data_dir), scope=("Origin",)
-    )
+    merged = _merged(spark, data_dir, scope=("Origin",))
     schema = merged.schema
     write_partitioned(merged, f"{out}/merged_by_origin", "Origin")
     result = spark.read.schema(schema).parquet(f"{out}/merged_by_origin")
