@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import sized_broadcast
 
-# Rows a bucket should hold for the final in-bucket window.
-TARGET_BUCKET_ROWS = 200_000
+# Bucket counts follow the shuffle partition count (at least BUCKETS_FLOOR),
+# so the in-bucket windows hold about one partition's share of rows each.
+BUCKETS_FLOOR = 1
 MAX_HASH_BITS = 20
 MAX_QUANTILE_BUCKETS = 4096
 
@@ -33,9 +34,16 @@ def row_hash(cols: Sequence[str], seed: int, salt: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in cols])
 
 
-def _hash_bits(n_rows: int) -> int:
+def _shuffle_parts(df: DataFrame) -> int:
+    """The session's shuffle partition count: sized by the cluster for its data volume."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _hash_bits(n_parts: int) -> int:
+    """Leading hash bits: about one bucket per shuffle partition, so the edge
+    bucket holds about one partition's share of the rows."""
     bits = 0
-    while bits < MAX_HASH_BITS and (n_rows >> bits) > TARGET_BUCKET_ROWS:
+    while bits < MAX_HASH_BITS and (1 << bits) < n_parts:
         bits += 1
     return bits
 
@@ -67,8 +75,7 @@ def lowest_hash_rows(
         df = df.withColumn("__g", F.lit(0))
         quota = quota.withColumn("__g", F.lit(0))
         group_cols = ["__g"]
-    n_rows = df.count()
-    bits = _hash_bits(n_rows)
+    bits = _hash_bits(max(_shuffle_parts(df), BUCKETS_FLOOR))
     h = row_hash(cols, seed, salt)
     # Rows are ranked by the hash read as an unsigned number: buckets are its
     # leading bits, and flipping the sign bit makes the signed order inside
@@ -180,8 +187,7 @@ def ordered_scan(
         group_cols = ["__g"]
     key = (-F.col(order_col)) if descending else F.col(order_col)
     keyed = df.withColumn("__k", key.cast("double"))
-    n_rows = keyed.count()
-    n_buckets = int(min(MAX_QUANTILE_BUCKETS, max(1, n_rows // TARGET_BUCKET_ROWS + 1)))
+    n_buckets = int(min(MAX_QUANTILE_BUCKETS, max(1, _shuffle_parts(df), BUCKETS_FLOOR)))
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = keyed.groupBy(*group_cols).agg(F.percentile_approx("__k", probs, 10 * n_buckets).alias("__bounds"))

@@ -272,16 +272,13 @@ def join_weather(flights: DataFrame, daily: DataFrame, date_col: str = "FlightDa
     Both joins use the flight date; NULL keys match nothing, and the flight
     row count is unchanged because the dimension is unique on (Origin, date).
     """
-    dim = daily.select("date", "Origin", *MEASURES)
-    origin_side = sized_broadcast(
-        dim.select(F.col("date").alias("__w_date"), F.col("Origin").alias("__w_code"), *MEASURES)
-    )
-    dest_side = sized_broadcast(
-        dim.select(
-            F.col("date").alias("__d_date"),
-            F.col("Origin").alias("__d_code"),
-            *[F.col(m).alias(DEST_PREFIX + m) for m in MEASURES],
-        )
+    # One measured copy of the dimension serves both roles.
+    dim = sized_broadcast(daily.select("date", "Origin", *MEASURES))
+    origin_side = dim.select(F.col("date").alias("__w_date"), F.col("Origin").alias("__w_code"), *MEASURES)
+    dest_side = dim.select(
+        F.col("date").alias("__d_date"),
+        F.col("Origin").alias("__d_code"),
+        *[F.col(m).alias(DEST_PREFIX + m) for m in MEASURES],
     )
     base = flights.drop(*[c for c in WEATHER_COLUMNS if c in flights.columns])
     out = base.join(

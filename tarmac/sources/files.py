@@ -8,6 +8,7 @@ file funnelled through one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -26,19 +27,22 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     return True
 
 
-def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite a Parquet table with one folder per value of ``by``.
+def _clustered(df: DataFrame, by: str) -> DataFrame:
+    """Cluster rows by ``by`` with a rebalance: adaptive execution splits a value
+    that holds a large share of the rows over several tasks and merges small
+    partitions, so files stay few and no task writes a hot value alone."""
+    return df.hint("rebalance", by).sortWithinPartitions(by)
 
-    Rows are clustered by the key first, so each task writes few partition
-    folders instead of one small file per key per task.
-    """
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+
+def write_partitioned(df: DataFrame, path: str, by: str) -> None:
+    """Overwrite a Parquet table with one folder per value of ``by``."""
+    _clustered(df, by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
     """Replace only the partitions of ``by`` present in ``df``; others stay untouched."""
     (
-        df.repartition(by)
+        _clustered(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)

@@ -36,7 +36,7 @@ def test_exact_size_sample_is_capped_at_n(spark):
 def test_many_buckets_give_the_same_choice(spark, monkeypatch):
     df = spark.range(3000).withColumn("k", F.col("id") % 13)
     small = sorted(r.id for r in ranking.exact_fraction_sample(df, 0.1).collect())
-    monkeypatch.setattr(ranking, "TARGET_BUCKET_ROWS", 50)
+    monkeypatch.setattr(ranking, "BUCKETS_FLOOR", 64)
     many = sorted(r.id for r in ranking.exact_fraction_sample(df, 0.1).collect())
     assert small == many and len(many) == 300
 
@@ -71,7 +71,7 @@ def test_ordered_scan_matches_a_plain_window(spark, monkeypatch):
     df = spark.range(2000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 1009 / 10.0).alias("s"), F.lit(1).alias("c")
     ).groupBy("g", "s").agg(F.sum("c").alias("c"))
-    monkeypatch.setattr(ranking, "TARGET_BUCKET_ROWS", 40)
+    monkeypatch.setattr(ranking, "BUCKETS_FLOOR", 50)
     got = ranking.ordered_scan(df, ["g"], "s", ["c"], lead_cols=["c"], descending=True)
     w = Window.partitionBy("g").orderBy(F.desc("s"))
     exp = df.select("g", "s", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_c"),
