@@ -49,7 +49,7 @@ def top_k_counts(df: DataFrame, key: str, k: int = 10, extra_aggs: Sequence = ()
 def keep_top_groups(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """Rows whose key is among the k most frequent keys (a semi-join with the k keys)."""
     top = top_k_counts(df, key, k).select(key)
-    return df.join(F.broadcast(top), on=key, how="left_semi")
+    return df.join(F.broadcast(top), on=key, how="left_semi").select(*df.columns)
 
 
 def rate_by_top_groups(df: DataFrame, key: str, k: int = 10, label: str = "Delayed") -> DataFrame:
