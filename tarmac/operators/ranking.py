@@ -40,10 +40,10 @@ def _shuffle_parts(df: DataFrame) -> int:
 
 
 def _hash_bits(n_parts: int) -> int:
-    """Leading hash bits: about one bucket per shuffle partition, so the edge
-    bucket holds about one partition's share of the rows."""
+    """Leading hash bits: about sixteen buckets per shuffle partition, so the one
+    edge bucket sorted inside a task holds a small share of a partition's rows."""
     bits = 0
-    while bits < MAX_HASH_BITS and (1 << bits) < n_parts:
+    while bits < MAX_HASH_BITS and (1 << bits) < 16 * n_parts:
         bits += 1
     return bits
 
