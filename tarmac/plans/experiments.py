@@ -140,7 +140,7 @@ def _test_scores(spark, data_dir, weather, split, kinds, forest_trees) -> DataFr
     parts = []
     for kind, (fm, model) in pipes.items():
         s = score_rows(fm, model, test).select(
-            F.lit(kind).alias("model"), *OUTPUT_KEYS, F.col(feat.LABEL).alias("label"), "score", "prediction"
+            F.lit(kind).alias("model"), *OUTPUT_KEYS, AIRLINE, F.col(feat.LABEL).alias("label"), "score", "prediction"
         )
         parts.append(s)
     out = parts[0]
@@ -235,13 +235,10 @@ def per_group_experiment(spark: SparkSession, data_dir: str, out_dir: str | None
     """Boosted model, one global best-F1 threshold on test, reports for the 5 busiest origins and airlines."""
     out = out_dir or work_dir(spark, "per_group_experiment")
     scores = _test_scores(spark, data_dir, True, "stratified", ("boosted",), models.FOREST_TREES)
-    data = split_flights(spark, data_dir, True, "stratified").filter(F.col("split") == "test")
     best = metrics.best_f1(metrics.threshold_table(scores, ["model"]), ["model"]).first()
     threshold = float(best["threshold"]) if best is not None else THRESHOLD
-    rows = scores.select("label", "score", "Origin")
-    airline_rows = _test_scores_with_airline(spark, data_dir, data)
-    origin = metrics.per_group_report(rows, "Origin", threshold, "Origin=", 5, 200)
-    airline = metrics.per_group_report(airline_rows, AIRLINE, threshold, "Airline_code=", 5, 200)
+    origin = metrics.per_group_report(scores, "Origin", threshold, "Origin=", 5, 200)
+    airline = metrics.per_group_report(scores, AIRLINE, threshold, "Airline_code=", 5, 200)
     write_csv(origin.coalesce(1), f"{out}/per_origin_csv", skip_empty=True)
     write_csv(airline.coalesce(1), f"{out}/per_airline_csv", skip_empty=True)
     return origin.withColumn("__block", F.lit(0)).unionByName(airline.withColumn("__block", F.lit(1))).orderBy(
@@ -249,12 +246,6 @@ def per_group_experiment(spark: SparkSession, data_dir: str, out_dir: str | None
     ).drop("__block")
 
 
-def _test_scores_with_airline(spark, data_dir, test_rows: DataFrame) -> DataFrame:
-    (fm, model) = experiment_pipelines(spark, data_dir, True, "stratified", ("boosted",), models.FOREST_TREES)["boosted"]
-    scored = score_rows(fm, model, test_rows)
-    return scored.select(F.col(feat.LABEL).alias("label"), "score", AIRLINE)
-
-
 # ---------------------------------------------------------------- single models
 
 
