@@ -13,6 +13,8 @@ from tarmac.functions.parsing import (
     is_weekend,
     route_key,
     safe_ratio,
+    apply_threshold,
+    calendar_features,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "is_weekend",
     "route_key",
     "safe_ratio",
+    "apply_threshold",
+    "calendar_features",
 ]

@@ -111,3 +111,14 @@ def safe_ratio(num: str | Column, den: str | Column, zero: float | None = 0.0) -
     if zero is None:
         return ratio
     return F.coalesce(ratio, F.lit(float(zero)))
+
+
+def apply_threshold(score: str | Column, threshold: float = 0.5) -> Column:
+    """Predicted class as INT: 1 when the score is at least the threshold."""
+    return F.coalesce(_col(score) >= F.lit(float(threshold)), F.lit(False)).cast("int")
+
+
+def calendar_features(date_col: str | Column) -> dict[str, Column]:
+    """Month (1-12) and DayOfWeek (Monday 1 .. Sunday 7) of a date, as TINYINT columns."""
+    d = _col(date_col)
+    return {"Month": F.month(d).cast("tinyint"), "DayOfWeek": (F.weekday(d) + 1).cast("tinyint")}

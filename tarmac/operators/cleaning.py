@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import (
     MISSING_TOKENS,
+    calendar_features,
     hhmm_hour,
     is_missing,
     late_label,
@@ -134,8 +135,7 @@ def clean_rows(
     for c in CALENDAR_PARTS:
         if c in dtypes:
             derived[c] = to_small_int(c)
-    derived["Month"] = F.month("FlightDate").cast("tinyint")
-    derived["DayOfWeek"] = (F.weekday("FlightDate") + 1).cast("tinyint")
+    derived.update(calendar_features("FlightDate"))
 
     out: list[Column] = []
     for c in raw.columns:

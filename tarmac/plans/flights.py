@@ -225,3 +225,14 @@ def delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 of arrival delay per origin, from mergeable sketches."""
     clean = cleaned_text_flights(spark, data_dir)
     return profiles.approx_quantiles_by(clean, "Origin", "ArrDelayMinutes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def exploration_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four tables behind the exploratory charts: monthly and weekday rates,
+    the busiest origins' rates, and the delay-pair sample."""
+    return {
+        "delay_rate_by_month": delay_rate_by_month(spark, data_dir),
+        "delay_rate_by_weekday": delay_rate_by_weekday(spark, data_dir),
+        "delay_rate_top_origins": delay_rate_top_origins(spark, data_dir),
+        "delay_pair_sample": delay_pair_sample(spark, data_dir),
+    }

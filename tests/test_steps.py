@@ -43,3 +43,14 @@ def test_union_by_name(spark):
     b = spark.createDataFrame([(3,), (3,)], "a int")
     rows = sorted(tuple(r) for r in union_by_name([a, b]).collect())
     assert rows == [(1, 2), (3, None), (3, None)]
+
+
+def test_threshold_and_calendar(spark):
+    import datetime as dt
+
+    from tarmac.functions import apply_threshold, calendar_features
+
+    df = spark.createDataFrame([(0.5, dt.date(2020, 1, 5)), (0.49, dt.date(2020, 1, 6)), (None, None)], "s double, d date")
+    cal = calendar_features("d")
+    rows = df.select(apply_threshold("s").alias("p"), cal["Month"].alias("m"), cal["DayOfWeek"].alias("w")).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 7), (0, 1, 1), (0, None, None)]
