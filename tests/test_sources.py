@@ -26,6 +26,7 @@ def test_columns_are_matched_by_header(spark):
 
 
 def test_tokens_missing_columns_and_kept_text(spark):
+    # Made-up CSV rows with missing-value tokens and junk text.
     root = Path(tempfile.mkdtemp(prefix="csv-"))
     _write(root, "one.csv", 'code,delay,n\n"AB ",NA,x\n--,12..5,3\nN/A,,4\n')
     _write(root, "two.csv", "delay,code\nnull,ab\n")
