@@ -95,3 +95,25 @@ def test_medians_approx_within_rank_bounds(spark, folder):
 def test_median_impute_uses_train_rows_only(spark, folder):
     med = {r["feature"]: r["train_median"] for r in features.median_impute(spark, folder).collect()}
     assert "DepHour" in med
+
+
+def test_test_days_get_the_default_volume(spark, folder):
+    import datetime as dt
+
+    rows = features.origin_day_volume(spark, folder)
+    test_values = {r[0] for r in rows.filter(F.col("FlightDate") >= dt.date(2020, 11, 1)).select("origin_day_volume").distinct().collect()}
+    assert len(test_values) <= 1
+
+
+def test_unseen_months_get_the_training_rate(spark, folder):
+    import datetime as dt
+
+    te = features.target_encode_origin_month(spark, folder)
+    late = te.filter(F.col("Month") >= 11).select("te_origin_month").distinct().collect()
+    train_rate = (
+        flights.cleaned_text_flights(spark, folder)
+        .filter(F.col("FlightDate") < dt.date(2020, 11, 1))
+        .agg(F.avg(F.col("Delayed").cast("double")))
+        .first()[0]
+    )
+    assert all(abs(r[0] - train_rate) < 1e-12 for r in late)
