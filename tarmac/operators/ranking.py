@@ -172,6 +172,7 @@ def ordered_scan(
     sum_cols: Sequence[str],
     lead_cols: Sequence[str] = (),
     descending: bool = True,
+    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Running sums and next-row values along a numeric order, per group, without a global window.
 
@@ -180,6 +181,8 @@ def ordered_scan(
     order) and ``next_<c>`` (the value of ``c`` on the following row, NULL on
     the last). Rows are bucketed by approximate quantiles of the order value,
     which keeps the order and balances buckets even when values cluster.
+    Rows with equal order values are ordered by ``tie_cols`` (ascending);
+    they always share a bucket.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -209,7 +212,7 @@ def ordered_scan(
     offsets = sized_broadcast(buckets.select(*group_cols, "__b", *before, *nxt))
     rows = keyed.join(offsets, on=[*group_cols, "__b"], how="left")
 
-    wr = Window.partitionBy(*group_cols, "__b").orderBy("__k")
+    wr = Window.partitionBy(*group_cols, "__b").orderBy("__k", *tie_cols)
     out = rows
     for c in sum_cols:
         running = F.sum(c).over(wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
