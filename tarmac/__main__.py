@@ -22,7 +22,7 @@ JOBS = {
         flights.delay_rate_top_origins, flights.top_origins, flights.top_destinations, flights.top_airlines,
         flights.distinct_origins, flights.delay_correlation, flights.delay_pair_sample, flights.keep_top_origins,
         flights.stratified_split, flights.time_split, flights.split_summary, flights.delay_rate_by_hour,
-        flights.delay_rate_by_route, flights.delay_rate_by_airline_month, flights.delay_cause_totals,
+        flights.delay_rate_by_route, flights.delay_rate_by_airline_month, flights.delay_rate_by_distance_group, flights.delay_cause_totals,
         flights.delay_quantiles_by_origin,
         weather.nearest_station, weather.station_data_gaps, weather.build_airport_weather,
         weather.latest_station_readings, weather.weather_null_profile, weather.normalize_weather,

@@ -236,3 +236,8 @@ def exploration_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
         "delay_rate_top_origins": delay_rate_top_origins(spark, data_dir),
         "delay_pair_sample": delay_pair_sample(spark, data_dir),
     }
+
+
+def delay_rate_by_distance_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, late count and late share per 250-mile distance band (DistanceGroup)."""
+    return profiles.rate_by(cleaned_text_flights(spark, data_dir), ["DistanceGroup"])
