@@ -5,8 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm.exact_dedup import exact_duplicates
+from tarmac.llm.mixing import mix_sources
+from tarmac.llm.packing import pack_documents
+from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.simhash_dedup import simhash_groups
 from tarmac.llm.store import table
+from tarmac.llm.toxicity import toxicity
+
+#: Weights that sources take in turn, and the mix's size as a share of the corpus.
+SOURCE_WEIGHTS = [3, 1, 2]
+MIX_SHARE = 1.5
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of its sources takes."""
+    return mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as token pieces in sequences of 2048."""
+    return pack_documents(table(spark, data_dir, "documents"), length=2048)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones outside the held-out fold."""
+    return toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +40,8 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints at most two bits apart, over three-word shingles."""
     return simhash_groups(table(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with sources as their owners."""
+    return scan_secrets(table(spark, data_dir, "documents"), repository_col="doc_id", owner_col="source")
