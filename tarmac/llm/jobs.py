@@ -10,6 +10,7 @@ from tarmac.llm.packing import pack_documents
 from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.simhash_dedup import simhash_groups
 from tarmac.llm.store import table
+from tarmac.llm.substring_dedup import repeated_passages
 from tarmac.llm.toxicity import toxicity
 
 #: Weights that sources take in turn, and the mix's size as a share of the corpus.
@@ -45,3 +46,8 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with sources as their owners."""
     return scan_secrets(table(spark, data_dir, "documents"), repository_col="doc_id", owner_col="source")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 20 words or more that occur earlier."""
+    return repeated_passages(table(spark, data_dir, "documents"), window=20)
