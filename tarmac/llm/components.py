@@ -48,6 +48,19 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     )
 
 
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component_id) for all of ``nodes`` (node, first_id): the smallest id that links reach from each."""
+    groups = components(links)
+    named = stored(
+        nodes.join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
+            "node", "first_id", F.coalesce("component", "node").alias("component")
+        ),
+        "grouped_nodes",
+    )
+    smallest = stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "component_ids")
+    return named.join(smallest, "component").select("node", "component_id")
+
+
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the groups of the linked positions ``a`` and ``b``; each label is its group's smallest position."""
     while True:

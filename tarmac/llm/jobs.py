@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm.exact_dedup import exact_duplicates
+from tarmac.llm.licences import scan_licences
+from tarmac.llm.main_text import main_text
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.secrets import scan_secrets
@@ -12,6 +14,7 @@ from tarmac.llm.simhash_dedup import simhash_groups
 from tarmac.llm.store import table
 from tarmac.llm.substring_dedup import repeated_passages
 from tarmac.llm.toxicity import toxicity
+from tarmac.llm.vector_dedup import similar_vectors
 
 #: Weights that sources take in turn, and the mix's size as a share of the corpus.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -51,3 +54,18 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of 20 words or more that occur earlier."""
     return repeated_passages(table(spark, data_dir, "documents"), window=20)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.95 or more."""
+    return similar_vectors(table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(table(spark, data_dir, "pages"))
+
+
+def licences_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents state."""
+    return scan_licences(table(spark, data_dir, "documents"))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import components, merge_labels
+from tarmac.llm.components import merge_labels, smallest_ids
 from tarmac.llm.store import arrow_map, signed, stored, utf8
 
 SEED = 42
@@ -158,13 +158,8 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     prints = stored(arrow_map(source, fingerprint, "id long, fingerprint long"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct_fingerprints")
-    groups = components(close_fingerprints(distinct, max_bits))
-    named = stored(
-        distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")),
-        "grouped_fingerprints",
-    )
-    smallest = stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "component_ids")
-    labelled = stored(named.join(smallest, "component").select("fingerprint", "component_id"), "labelled_fingerprints")
+    nodes = distinct.select(F.col("fingerprint").alias("node"), "first_id")
+    labelled = stored(smallest_ids(nodes, close_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint"), "labelled_fingerprints")
     return prints.join(labelled, "fingerprint").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
