@@ -90,9 +90,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     source = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
     digests = stored(arrow_map(source, _digest, "id long, row long, fingerprint long, sha256 string, n_bytes long"), "digests")
     repeated = repeated_fingerprints(digests)
+    # Stored before grouping: the join can then split a hot fingerprint, and groups shrink before they are shuffled.
+    suspects = stored(digests.join(repeated, "fingerprint", "left_semi"), "repeated_digests")
     groups = stored(
-        digests.join(repeated, "fingerprint", "left_semi")
-        .groupBy("fingerprint", "n_bytes", "sha256")
+        suspects.groupBy("fingerprint", "n_bytes", "sha256")
         .agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("size"))
         .where("size > 1"),
         "equal_texts",
