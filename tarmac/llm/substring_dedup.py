@@ -121,7 +121,7 @@ def full_windows(words: np.ndarray, window: int) -> np.ndarray:
 
 
 def packed(bucket: np.ndarray, known: bool, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One compact row per bucket, with each column's values as bytes."""
+    """One compact row per bucket, with each column's values as bytes, highest bytes last so that zeros compress."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order].astype(np.int64)
     ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
@@ -129,11 +129,11 @@ def packed(bucket: np.ndarray, known: bool, columns: dict[str, np.ndarray]) -> p
     rows = {"known": np.full(len(starts), known), "bucket": bucket[starts]}
     for name in COLUMNS:
         values = columns[name][order] if name in columns else np.zeros(0, np.int64)
-        rows[name] = [values[a:b].tobytes() for a, b in zip(starts, ends)]
+        rows[name] = [values[a:b].view(np.uint8).reshape(-1, values.itemsize).T.tobytes() for a, b in zip(starts, ends)]
     return pd.DataFrame(rows)
 
 
-#: Occurrences as bytes: 128-bit key, id and place (word number), and whether the sender has more of the key.
+#: Occurrences as bytes: key in two parts, id and place (word number), and whether the sender has more of the key.
 COLUMNS = {"high": np.uint64, "low": np.uint64, "id": np.int64, "place": np.int32, "more": np.bool_}
 PACKED = "known boolean, bucket long, high binary, low binary, id binary, place binary, more binary"
 #: Occurrences a task gathers before it sends them.
@@ -141,7 +141,12 @@ GATHERED = 4_000_000
 
 
 def unpacked(frame: pd.DataFrame) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(frame[name]), dtype=kind) for name, kind in COLUMNS.items()}
+    found = {}
+    for name, kind in COLUMNS.items():
+        width = np.dtype(kind).itemsize
+        parts = [np.frombuffer(part, np.uint8).reshape(width, -1).T for part in frame[name]]
+        found[name] = np.ascontiguousarray(np.concatenate(parts)).view(kind)[:, 0]
+    return found
 
 
 class Occurrences:
@@ -172,7 +177,7 @@ class Occurrences:
         more = np.logical_or.reduceat(again, np.flatnonzero(new))
         # With keep_first, the first occurrence of a key is not a repeat.
         known = again if self.keep_first else np.repeat(more, np.diff(np.append(np.flatnonzero(new), len(new))))
-        yield packed((high[new] >> np.uint64(20)) % np.uint64(self.buckets), False, {"high": high[new], "low": low[new], "id": ids[new], "place": places[new], "more": more})
+        yield packed(high[new] % np.uint64(self.buckets), False, {"high": high[new], "low": low[new], "id": ids[new], "place": places[new], "more": more})
         if known.any():
             yield packed(ids[known] % self.document_buckets, True, {"id": ids[known], "place": places[known]})
 
@@ -181,6 +186,8 @@ def repeated_places(sent: DataFrame, document_buckets: int, keep_first: bool) ->
     """(id, places) of all occurrences whose key also occurs elsewhere, or, with ``keep_first``, earlier."""
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        if frame["known"].iloc[0]:
+            return frame
         rows = unpacked(frame)
         order = np.lexsort((rows["place"], rows["id"], rows["low"], rows["high"]))
         high, low, ids, places, more = (rows[name][order] for name in COLUMNS)
@@ -201,8 +208,7 @@ def repeated_places(sent: DataFrame, document_buckets: int, keep_first: bool) ->
         starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else []
         return pd.DataFrame({"id": ids[starts], "places": [part.tobytes() for part in np.split(places, starts[1:])]}) if len(ids) else pd.DataFrame({"id": [], "places": []})
 
-    met = sent.where("not known").groupBy("bucket").applyInPandas(meet, PACKED)
-    return met.unionByName(sent.where("known")).groupBy("bucket").applyInPandas(by_document, "id long, places binary")
+    return sent.groupBy("known", "bucket").applyInPandas(meet, PACKED).groupBy("bucket").applyInPandas(by_document, "id long, places binary")
 
 
 def repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -238,7 +244,8 @@ def repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
                 new = np.ones(len(starts), dtype=bool)
                 new[1:] = (names[1:] != names[:-1]) | (at[1:] != at[:-1])
                 names, at = names[new], at[new]
-                yield from found.add(names, names, ids[owner[at]], place[at].astype(np.int32))
+                # 48 bits of a name are enough here: a clash only has some more windows compared.
+                yield from found.add(names >> np.uint64(16), np.zeros_like(names), ids[owner[at]], place[at].astype(np.int32))
         yield from found.send()
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -275,7 +282,7 @@ def repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
             digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
         return {"doc_id": batch.column("doc_id"), "n_words": counts, "n_removed": gone, "kept_sha256": digests}
 
-    shared = repeated_places(stored(texts.select("id", "text").mapInPandas(symbols, PACKED), "passage_symbols"), document_buckets, keep_first=False)
+    shared = repeated_places(texts.select("id", "text").mapInPandas(symbols, PACKED), document_buckets, keep_first=False)
     likely = texts.select("id", "text").join(stored(shared, "shared_symbols"), "id")
-    repeats = repeated_places(stored(likely.mapInPandas(windows, PACKED), "passage_windows"), document_buckets, keep_first=True)
+    repeats = repeated_places(likely.mapInPandas(windows, PACKED), document_buckets, keep_first=True)
     return arrow_map(texts.join(stored(repeats, "repeated_windows"), "id", "left"), remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
