@@ -40,21 +40,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def anchors(words: np.ndarray, window: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Name and place of the symbol that stands for each window of ``words``.
+    """Name and place of the part that stands for each window of ``words``.
 
     ``words`` holds hashed words of texts laid end to end, each text followed
     by a zero. In every round each symbol draws a side from its name; a left
     one followed by a right one becomes a new symbol named after both. Names
     are hashes, so the same words get the same name in every task. A symbol
     depends on few words around it, ``first`` to ``last``; within those, equal
-    passages hold equal symbols. A window is named by the first symbol of the
-    highest round that depends on nothing outside it, or by its run if all its
-    words are equal.
+    passages hold equal symbols. Each window is represented by the first symbol of
+    the highest round that depends on nothing outside it, and named by the words
+    that symbol depends on, or by its run if all its words are equal.
     """
     count = len(words)
     names, first, last = words, np.arange(count), np.arange(1, count + 1)
-    name, place = words.copy(), np.arange(count)
     windows = np.arange(count)
+    place, reach = windows, windows + 1
     for level in range(1, rounds + 1):
         side = scramble(names + np.uint64(level * int(MIX) % 2**64)) & np.uint64(1)
         wall = names == 0
@@ -78,8 +78,12 @@ def anchors(words: np.ndarray, window: int, rounds: int = ROUNDS) -> tuple[np.nd
         symbol = np.cumsum(np.bincount(first + 1, minlength=count + 1))[:count]
         found = np.minimum(symbol, len(names) - 1)
         inside = (symbol < len(names)) & (last[found] <= windows + window) & (names[found] != 0)
-        name = np.where(inside, scramble(names[found] + np.uint64(level)), name)
-        place = np.where(inside, first[found], place)
+        place, reach = np.where(inside, first[found], place), np.where(inside, last[found], reach)
+    # A polynomial over the words from place to reach, from running sums.
+    powers = np.multiply.accumulate(np.full(count + 1, MIX))
+    inverse = np.multiply.accumulate(np.full(count + 1, np.uint64(pow(int(MIX), -1, 2**64))))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(words) * powers[:-1])])
+    name = scramble((sums[reach] - sums[place]) * inverse[place])
     change = np.flatnonzero(np.diff(words, append=np.uint64(1)) != 0)
     in_run = change[np.searchsorted(change, windows)] >= windows + window - 1
     # The first window of a run stands alone, so that a run with more of them shows a repeat.
@@ -228,7 +232,7 @@ def repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     buckets = partitions(spark)
-    document_buckets = 4 * buckets + 1
+    document_buckets = buckets
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63) + 1)).alias("id"), utf8(text_col).alias("text")
     )
