@@ -158,8 +158,10 @@ def roc_curve(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     keep = F.col("next_p").isNull() | (F.col("p") != F.col("next_p")) | (F.col("q") != F.col("next_q"))
     kept = tt.filter(keep).withColumn("__one", F.lit(1).cast("long"))
     numbered = ordered_scan(kept, group_cols, "s", ["__one"], descending=True)
-    fpr = F.try_divide(F.col("fp").cast("double"), F.col("tot_neg").cast("double"))
-    tpr = F.try_divide(F.col("tp").cast("double"), F.col("tot_pos").cast("double"))
+    # With one class only, neither rate is defined.
+    both = (F.col("tot_pos") > 0) & (F.col("tot_neg") > 0)
+    fpr = F.when(both, F.col("fp").cast("double") / F.col("tot_neg"))
+    tpr = F.when(both, F.col("tp").cast("double") / F.col("tot_pos"))
     points = numbered.select(
         *group_cols, F.col("cum___one").cast("int").alias("point"), fpr.alias("fpr"), tpr.alias("tpr"),
         F.col("s").cast("double").alias("threshold"),
@@ -167,8 +169,8 @@ def roc_curve(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     origin = tt.groupBy(*group_cols).agg(F.first("tot_pos").alias("tot_pos"), F.first("tot_neg").alias("tot_neg")).select(
         *group_cols,
         F.lit(0).alias("point"),
-        F.when((F.col("tot_pos") > 0) & (F.col("tot_neg") > 0), F.lit(0.0)).alias("fpr"),
-        F.when((F.col("tot_pos") > 0) & (F.col("tot_neg") > 0), F.lit(0.0)).alias("tpr"),
+        F.when(both, F.lit(0.0)).alias("fpr"),
+        F.when(both, F.lit(0.0)).alias("tpr"),
         F.lit(None).cast("double").alias("threshold"),
     )
     return origin.unionByName(points)

@@ -62,11 +62,12 @@ def _covered_km(lat: Column, level: int) -> Column:
 
     A point within angular distance d of latitude phi differs in longitude by
     at most asin(sin d / cos phi), so the neighbourhood (one cell of size c
-    each way) covers d <= asin(cos phi * sin c).
+    each way) covers d <= asin(cos phi * sin c). Only a grid of at most two
+    cells around the globe has every station in the neighbourhood.
     """
-    size = math.radians(360.0 / (2**level))
-    if size >= math.pi / 2:
+    if level <= 1:
         return F.lit(float("inf"))
+    size = math.radians(360.0 / (2**level))
     cover = F.asin(F.cos(F.radians(lat)) * F.lit(math.sin(size)))
     return cover * F.lit(EARTH_RADIUS_KM) * F.lit(1 - 1e-9)
 

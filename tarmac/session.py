@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,13 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
-    """Set ``folder`` as the checkpoint folder only when the session has none."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        os.makedirs(folder, exist_ok=True)
+    """Use ``folder`` for checkpoints when the session has none; a cluster must name a shared one itself."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(folder)
-        return checkpoint_root(spark)
+    return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -17,13 +17,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
-    """Overwrite a headed CSV folder; with ``skip_empty`` an empty result writes nothing.
+    """Overwrite a headed CSV folder, text quoted where needed and kept untrimmed; with ``skip_empty`` an empty result writes nothing.
 
     Returns True when something was written.
     """
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).csv(path)
+    plain = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**plain).csv(path)
     return True
 
 

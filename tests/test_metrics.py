@@ -102,3 +102,9 @@ def test_per_group_report_skips_small_groups(spark):
     df = spark.createDataFrame(rows, "g string, label int, score double")
     out = metrics.per_group_report(df, "g", 0.5, "g=", k=5, min_rows=200).collect()
     assert [r["group"] for r in out] == ["g=B"] and out[0]["auc"] is None
+
+
+def test_roc_curve_of_one_class_has_null_rates(spark):
+    df = spark.createDataFrame([("m", 1, 0.2), ("m", 1, 0.7)], "model string, label int, score double")
+    points = metrics.roc_curve(metrics.threshold_table(df, ["model"]), ["model"]).collect()
+    assert points and all(p["fpr"] is None and p["tpr"] is None for p in points)

@@ -44,3 +44,12 @@ def test_write_then_read_keeps_spaces(spark):
     csv_source.write_headed_csv(df, f"{root}/out")
     back = csv_source.read_csv_by_header(spark, csv_source.list_files(spark, f"{root}/out"), df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted([(" x ", 1), ("a,b", None)])
+
+
+def test_csv_copy_keeps_spaces_and_quotes(spark, tmp_path):
+    from tarmac.sources.files import write_csv
+
+    rows = [(' edge "spaces" ', 1), ("a,b", 2)]
+    write_csv(spark.createDataFrame(rows, "name string, n int"), str(tmp_path / "out"))
+    back = spark.read.options(header=True, escape='"').schema("name string, n int").csv(str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, back)) == sorted(rows)

@@ -90,3 +90,19 @@ def test_join_keeps_row_count_and_null_keys_match_nothing(spark):
     assert len(out) == 2
     assert out[0]["tavg"] == 5.0 and out[0]["dest_tavg"] is None
     assert out[1]["tavg"] is None and out[1]["dest_tavg"] == 5.0
+
+
+def test_nearest_station_of_few_far_apart(spark):
+    rng = random.Random(8)
+    places = [(60.0, 10.0), (88.0, -170.0), (-89.5, 30.0), (0.0, 180.0), (0.0, -179.9)]
+    points = spark.createDataFrame([(f"P{i}", *p) for i, p in enumerate(places)], "code string, lat double, lon double")
+    for count in (1, 2, 3, 5):
+        sites = [(0.0, 10.0), (60.0, -100.0)] if count == 2 else [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(count)]
+        stations = spark.createDataFrame([(f"S{i}", *s) for i, s in enumerate(sites)], "station string, lat double, lon double")
+        found = {r["code"]: r["station"] for r in weather.nearest_station(points, stations).collect()}
+
+        def angle(a, b):
+            (p1, l1), (p2, l2) = (tuple(map(math.radians, x)) for x in (a, b))
+            return math.acos(max(-1, min(1, math.sin(p1) * math.sin(p2) + math.cos(p1) * math.cos(p2) * math.cos(l1 - l2))))
+
+        assert found == {f"P{i}": f"S{min(range(len(sites)), key=lambda j: angle(p, sites[j]))}" for i, p in enumerate(places)}
