@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tarmac.llm.exact_dedup import exact_duplicates
 from tarmac.llm.mixing import mix_sources, route_tokens, share_out
