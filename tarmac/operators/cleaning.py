@@ -20,7 +20,7 @@ the airline dictionary needs an aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import (
@@ -34,6 +34,7 @@ from tarmac.functions.parsing import (
     to_small_int,
 )
 from tarmac.operators.joins import sized_broadcast
+from tarmac.operators.ranking import ordered_scan
 
 REQUIRED = ("FlightDate", "Origin", "Dest", "ArrDelayMinutes")
 MEASURES = (
@@ -156,44 +157,16 @@ def clean_rows(
     return kept.select(*out)
 
 
-# Dictionaries up to this many distinct values are ranked in one sorted
-# window; larger ones are ranked in parallel by an order-preserving prefix key.
-DICTIONARY_SINGLE_TASK_MAX = 1_000_000
-
-
-def text_order_key(c: Column) -> Column:
-    """A LONG that never decreases in the binary (code-point) order of the text.
-
-    It is the first seven UTF-8 bytes read as a big-endian number (shorter
-    text padded with zero bytes); texts sharing those bytes tie and are
-    ordered by the full text.
-    """
-    prefix = F.rpad(F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14), 14, "0")
-    return F.conv(prefix, 16, 10).cast("long")
-
-
 def code_dictionary(df: DataFrame, col: str, value_name: str = "value") -> DataFrame:
     """Ordinal dictionary of a text column: one row per distinct non-null value.
 
     ``code`` is the 0-based position in ascending code-point order (case and
     spaces count) and ``n`` the rows holding the value. The distinct values
-    are aggregated in parallel and checkpointed; a dictionary of at most
-    ``DICTIONARY_SINGLE_TASK_MAX`` values is ranked in one sorted window,
-    a larger one with the bucketed running count of ``ordered_scan``.
+    are counted in parallel and ranked over range partitions.
     """
-    from tarmac.operators.ranking import ordered_scan
-    from tarmac.session import ensure_checkpointing
-
-    ensure_checkpointing(df.sparkSession)
-    counts = (
-        df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias(value_name)).agg(F.count("*").alias("n")).checkpoint()
-    )
-    if counts.count() <= DICTIONARY_SINGLE_TASK_MAX:
-        w = Window.orderBy(value_name)
-        return counts.select(value_name, (F.row_number().over(w) - 1).cast("int").alias("code"), "n")
-    keyed = counts.withColumn("__key", text_order_key(F.col(value_name))).withColumn("__one", F.lit(1).cast("long"))
-    ranked = ordered_scan(keyed, [], "__key", ["__one"], descending=False, tie_cols=[value_name])
-    return ranked.select(value_name, (F.col("cum___one") - 1).cast("int").alias("code"), "n")
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias(value_name)).agg(F.count("*").alias("n"))
+    ranked = ordered_scan(counts.withColumn("one", F.lit(1).cast("long")), [], value_name, ["one"], descending=False)
+    return ranked.select(value_name, (F.col("cum_one") - 1).cast("int").alias("code"), "n")
 
 
 def apply_dictionary(

@@ -1,12 +1,10 @@
 """Exact ranks, samples and running sums without a single-task global window.
 
 A window with no partition key (or with one hot key) sends all rows through
-one task. The helpers here split the order into buckets that keep the order
-(leading bits of a 64-bit hash, or approximate quantiles of a numeric key),
-total each bucket in a small table, take prefix sums over that table, join
-the offsets back and finish with a window *inside* each bucket. Any
-order-preserving bucketing gives exact results; the bucket count only
-controls balance.
+one task. ``ordered_scan`` deals rows to range partitions instead, totals each
+partition in a small table and adds the totals of those before it to a window
+inside each partition. Samples and splits find the hash below which exactly
+the wanted number of rows lies, and then select with one filter.
 
 Everything is deterministic in the data: hashes are ``xxhash64`` of the row
 values with a seed and a per-operation salt, so results do not depend on
@@ -15,18 +13,17 @@ partitioning, and a split does not repeat an earlier sample's choice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import sized_broadcast
+from tarmac.session import ensure_checkpointing
 
-# Bucket counts follow the shuffle partition count (at least BUCKETS_FLOOR),
-# so the in-bucket windows hold about one partition's share of rows each.
-BUCKETS_FLOOR = 1
-MAX_HASH_BITS = 20
-MAX_QUANTILE_BUCKETS = 4096
+# Leading hash bits counted first. All tasks together send at most 4,096 counts
+# each; only rows that share the cut-off's leading bits are then counted by hash.
+LEADING_BITS = 12
 
 
 def row_hash(cols: Sequence[str], seed: int, salt: str) -> Column:
@@ -34,29 +31,20 @@ def row_hash(cols: Sequence[str], seed: int, salt: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in cols])
 
 
-def _shuffle_parts(df: DataFrame) -> int:
-    """The session's shuffle partition count: sized by the cluster for its data volume."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _cut(counts: DataFrame, quota: DataFrame, group_cols: list[str], order_col: str) -> DataFrame:
+    """Per group, the value of ``order_col`` at which the running count reaches the quota.
 
-
-def _hash_bits(n_parts: int) -> int:
-    """Leading hash bits: about sixteen buckets per shuffle partition, so the one
-    edge bucket sorted inside a task holds a small share of a partition's rows."""
-    bits = 0
-    while bits < MAX_HASH_BITS and (1 << bits) < 16 * n_parts:
-        bits += 1
-    return bits
-
-
-def _hash_bucket(h: Column, bits: int) -> Column:
-    if bits == 0:
-        return F.lit(0).cast("long")
-    return F.shiftrightunsigned(h, 64 - bits)
+    ``counts`` has a count ``n`` and its inclusive running sum ``cum_n``. ``room``
+    is how many of the ``n`` rows at the cut still fit.
+    """
+    before = F.col("cum_n") - F.col("n")
+    reached = counts.join(F.broadcast(quota), on=group_cols).filter((before < F.col("quota")) & (F.col("cum_n") >= F.col("quota")))
+    return reached.select(*group_cols, order_col, "n", (F.col("quota") - before).alias("room"))
 
 
 def lowest_hash_rows(
     df: DataFrame,
-    quota: DataFrame,
+    quota_of: Callable[[DataFrame], DataFrame],
     seed: int,
     salt: str,
     group_cols: Sequence[str] = (),
@@ -64,71 +52,68 @@ def lowest_hash_rows(
 ) -> DataFrame:
     """Pick, per group, the ``quota`` rows with the smallest seeded hash.
 
-    ``quota`` has the group columns and an integer ``quota`` column. Rows are
-    ordered by (hash, row values), so identical rows tie and any choice
-    among them gives the same values. Returns the chosen rows, or, when
-    ``flag`` is given, every row with a boolean ``flag`` column.
+    ``quota_of`` takes a table with the group columns and the group's row count
+    ``m`` (one row per group) and returns it with a ``quota`` from 0 to ``m``.
+    Returns the chosen rows, or, when ``flag`` is given, every row with a
+    boolean ``flag`` column.
+
+    Rows are counted by leading hash bits, then, only where the quota runs
+    out, by whole hash. That gives one cut-off hash per group, and rows are
+    chosen by comparing with it. Only when copies of a row lie right at the
+    cut-off and not all of them fit are those copies numbered.
     """
+    ensure_checkpointing(df.sparkSession)
     cols = df.columns
-    group_cols = list(group_cols)
+    groups = list(group_cols) or ["__g"]
+    hashed = df.withColumn("__h", row_hash(cols, seed, salt))
     if not group_cols:
-        df = df.withColumn("__g", F.lit(0))
-        quota = quota.withColumn("__g", F.lit(0))
-        group_cols = ["__g"]
-    bits = _hash_bits(max(_shuffle_parts(df), BUCKETS_FLOOR))
-    h = row_hash(cols, seed, salt)
-    # Rows are ranked by the hash read as an unsigned number: buckets are its
-    # leading bits, and flipping the sign bit makes the signed order inside
-    # a bucket (and with a single bucket) the same unsigned order.
-    hashed = df.withColumn("__h", h.bitwiseXOR(F.lit(-(2**63)))).withColumn("__b", _hash_bucket(h, bits))
-
-    counts = hashed.groupBy(*group_cols, "__b").agg(F.count("*").alias("__cnt"))
-    w = Window.partitionBy(*group_cols).orderBy("__b")
-    before = F.coalesce(F.sum("__cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    plan = counts.withColumn("__before", before)
-    plan = plan.join(quota.select(*group_cols, "quota"), on=group_cols, how="inner")
-    plan = plan.select(
-        *group_cols,
-        "__b",
-        F.when(F.col("__before") + F.col("__cnt") <= F.col("quota"), F.lit("all"))
-        .when(F.col("__before") >= F.col("quota"), F.lit("none"))
-        .otherwise(F.lit("part"))
-        .alias("__take"),
-        (F.col("quota") - F.col("__before")).alias("__room"),
-    )
-    plan = sized_broadcast(plan)
-    tagged = hashed.join(plan, on=[*group_cols, "__b"], how="left")
-
-    whole = tagged.filter(F.col("__take") != "part").withColumn("__pick", F.col("__take") == "all")
-    edge = tagged.filter(F.col("__take") == "part")
-    w_edge = Window.partitionBy(*group_cols, "__b").orderBy("__h", *cols)
-    edge = edge.withColumn("__pick", F.row_number().over(w_edge) <= F.col("__room"))
-    both = whole.unionByName(edge)
+        hashed = hashed.withColumn("__g", F.lit(0))
+    lead = F.shiftright("__h", 64 - LEADING_BITS)
+
+    counts = hashed.groupBy(*groups, lead.alias("__lead")).agg(F.count("*").alias("n")).checkpoint()
+    quota = quota_of(counts.groupBy(*groups).agg(F.sum("n").alias("m"))).select(*groups, "quota")
+    running = F.sum("n").over(Window.partitionBy(*groups).orderBy("__lead"))
+    near = _cut(counts.withColumn("cum_n", running), quota, groups, "__lead").checkpoint()
+
+    at_lead = hashed.select(*groups, "__h", lead.alias("__lead")).join(F.broadcast(near), on=[*groups, "__lead"])
+    by_hash = at_lead.groupBy(*groups, "__h").agg(F.count("*").alias("n"))
+    cuts = _cut(ordered_scan(by_hash, groups, "__h", ["n"], descending=False), near.select(*groups, F.col("room").alias("quota")), groups, "__h")
+    cuts = cuts.withColumnRenamed("__h", "__cut").checkpoint()
+
+    tagged = hashed.join(F.broadcast(cuts), on=groups, how="left")
+    split_copies = (F.col("__h") == F.col("__cut")) & (F.col("room") < F.col("n"))
+    picked = F.coalesce(F.col("__h") <= F.col("__cut"), F.lit(False))
+    if cuts.filter("room < n").isEmpty():
+        out = tagged.withColumn("__pick", picked)
+    else:
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*cols))
+        copies = tagged.filter(split_copies).withColumn("__pick", number <= F.col("room"))
+        out = tagged.filter(~F.coalesce(split_copies, F.lit(False))).withColumn("__pick", picked).unionByName(copies)
     if flag is None:
-        return both.filter("__pick").select(*cols)
-    return both.select(*cols, F.col("__pick").alias(flag))
+        return out.filter("__pick").select(*cols)
+    return out.select(*cols, F.col("__pick").alias(flag))
 
 
 def exact_fraction_sample(df: DataFrame, fraction: float, seed: int = 42, salt: str = "sample") -> DataFrame:
     """Exactly round-half-to-even(fraction * n) rows without replacement, repeatable."""
-    quota = df.agg(F.bround(F.lit(float(fraction)) * F.count("*"), 0).cast("long").alias("quota"))
-    return lowest_hash_rows(df, quota, seed, salt)
+    quota = F.bround(F.lit(float(fraction)) * F.col("m"), 0).cast("long")
+    return lowest_hash_rows(df, lambda sizes: sizes.withColumn("quota", quota), seed, salt)
 
 
 def exact_size_sample(df: DataFrame, size: int, seed: int = 42, salt: str = "pairs") -> DataFrame:
     """min(size, n) rows without replacement, repeatable."""
-    quota = df.agg(F.least(F.lit(int(size)).cast("long"), F.count("*")).alias("quota"))
-    return lowest_hash_rows(df, quota, seed, salt)
+    quota = F.least(F.lit(int(size)).cast("long"), F.col("m"))
+    return lowest_hash_rows(df, lambda sizes: sizes.withColumn("quota", quota), seed, salt)
 
 
-def stratified_quota(df: DataFrame, label: str, test_fraction: float) -> DataFrame:
+def stratified_quota(per_class: DataFrame, label: str, test_fraction: float) -> DataFrame:
     """Per class, the number of test rows: ceil(f * n) in total, floor or ceil of f * m per class.
 
-    Each class first gets floor(f * m); the remaining rows go one each to the
-    classes with the largest fractional part (ties to the lower class).
+    ``per_class`` has one row per class with its size ``m``. Each class first
+    gets floor(f * m); the remaining rows go one each to the classes with the
+    largest fractional part (ties to the lower class).
     """
     f = F.lit(float(test_fraction))
-    per_class = df.groupBy(label).agg(F.count("*").alias("m"))
     all_w = Window.partitionBy(F.lit(0))
     exact = f * F.col("m")
     staged = per_class.select(
@@ -153,8 +138,9 @@ def stratified_split(
     split_col: str = "split",
 ) -> DataFrame:
     """Add ``split`` ('train'/'test'): per class, the lowest-hash rows go to test."""
-    quota = stratified_quota(df, label, test_fraction)
-    flagged = lowest_hash_rows(df, quota, seed, salt, group_cols=[label], flag="__test")
+    flagged = lowest_hash_rows(
+        df, lambda sizes: stratified_quota(sizes, label, test_fraction), seed, salt, group_cols=[label], flag="__test"
+    )
     return flagged.withColumn(split_col, F.when(F.col("__test"), "test").otherwise("train")).drop("__test")
 
 
@@ -172,52 +158,43 @@ def ordered_scan(
     sum_cols: Sequence[str],
     lead_cols: Sequence[str] = (),
     descending: bool = True,
-    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Running sums and next-row values along a numeric order, per group, without a global window.
-
-    ``df`` has at most one row per (group, order value). For each row the
-    result adds ``cum_<c>`` (inclusive running sum of ``c`` in the given
-    order) and ``next_<c>`` (the value of ``c`` on the following row, NULL on
-    the last). Rows are bucketed by approximate quantiles of the order value,
-    which keeps the order and balances buckets even when values cluster.
-    Rows with equal order values are ordered by ``tie_cols`` (ascending);
-    they always share a bucket.
+    """Running sums and next-row values along an order, per group, without a global window.
+
+    ``df`` has at most one row per (group, order value); the order value may
+    be a number, a date or text. For each row the result adds ``cum_<c>``
+    (inclusive running sum of ``c`` in the given order) and ``next_<c>`` (the
+    value of ``c`` on the following row, NULL on the last). Rows are dealt to
+    range partitions of (group, order value), so a large group spreads over
+    many of them, however its values cluster.
     """
-    group_cols = list(group_cols)
+    ensure_checkpointing(df.sparkSession)
+    groups = list(group_cols) or ["__g"]
     if not group_cols:
         df = df.withColumn("__g", F.lit(0))
-        group_cols = ["__g"]
-    key = (-F.col(order_col)) if descending else F.col(order_col)
-    keyed = df.withColumn("__k", key.cast("double"))
-    n_buckets = int(min(MAX_QUANTILE_BUCKETS, max(1, _shuffle_parts(df), BUCKETS_FLOOR)))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = keyed.groupBy(*group_cols).agg(F.percentile_approx("__k", probs, 10 * n_buckets).alias("__bounds"))
-        bounds = sized_broadcast(bounds)
-        keyed = keyed.join(bounds, on=group_cols, how="left")
-        keyed = keyed.withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col("__k")))).drop("__bounds")
-    else:
-        keyed = keyed.withColumn("__b", F.lit(0))
-
-    aggs = [F.sum(c).alias(f"__tot_{c}") for c in sum_cols]
-    aggs += [F.min_by(F.col(c), F.col("__k")).alias(f"__first_{c}") for c in lead_cols]
-    buckets = keyed.groupBy(*group_cols, "__b").agg(*aggs)
-    wb = Window.partitionBy(*group_cols).orderBy("__b")
-    before = [
-        F.coalesce(F.sum(f"__tot_{c}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"__off_{c}")
-        for c in sum_cols
-    ]
-    nxt = [F.lead(f"__first_{c}").over(wb).alias(f"__nextb_{c}") for c in lead_cols]
-    offsets = sized_broadcast(buckets.select(*group_cols, "__b", *before, *nxt))
-    rows = keyed.join(offsets, on=[*group_cols, "__b"], how="left")
-
-    wr = Window.partitionBy(*group_cols, "__b").orderBy("__k", *tie_cols)
-    out = rows
-    for c in sum_cols:
-        running = F.sum(c).over(wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn(f"cum_{c}", running + F.col(f"__off_{c}"))
-    for c in lead_cols:
-        out = out.withColumn(f"next_{c}", F.coalesce(F.lead(c).over(wr), F.col(f"__nextb_{c}")))
-    drop = ["__k", "__b", "__g"] + [f"__off_{c}" for c in sum_cols] + [f"__nextb_{c}" for c in lead_cols]
-    return out.drop(*drop)
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    # Stored once: range bounds come from a sample and may differ when computed again.
+    dealt = df.repartitionByRange(*groups, order).withColumn("__part", F.spark_partition_id()).checkpoint()
+
+    first = F.max_by if descending else F.min_by
+    parts = dealt.groupBy(*groups, "__part").agg(
+        *[F.sum(c).alias(f"__tot_{c}") for c in sum_cols], *[first(F.col(c), F.col(order_col)).alias(f"__first_{c}") for c in lead_cols]
+    )
+    by_part = Window.partitionBy(*groups).orderBy("__part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *groups,
+        "__part",
+        *[F.coalesce(F.sum(f"__tot_{c}").over(earlier), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
+        *[F.lead(f"__first_{c}").over(by_part).alias(f"__after_{c}") for c in lead_cols],
+    )
+    rows = dealt.join(sized_broadcast(offsets), on=[*groups, "__part"], how="left")
+
+    inside = Window.partitionBy(*groups, "__part").orderBy(order)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.select(
+        *df.columns,
+        *[(F.sum(c).over(running) + F.col(f"__off_{c}")).alias(f"cum_{c}") for c in sum_cols],
+        *[F.coalesce(F.lead(c).over(inside), F.col(f"__after_{c}")).alias(f"next_{c}") for c in lead_cols],
+    )
+    return out.drop("__g") if not group_cols else out

@@ -63,14 +63,11 @@ def test_route_frequency_is_directed(spark):
     assert out == {"A_B": 2, "B_A": 1}
 
 
-def test_large_dictionary_path_gives_the_same_codes(spark, monkeypatch):
+def test_dictionary_follows_code_points(spark):
     from tarmac.operators import cleaning
 
     # Made-up codes: shared long prefixes, case, spaces and non-ASCII letters.
     values = ["AB", "AB ", "ab", "ABCDEFGH1", "ABCDEFGH2", "ABCDEFG", "Zürich", "Zurich", "9E", "", "é"] + [f"K{i:03d}" for i in range(60)]
     df = spark.createDataFrame([(v,) for v in values for _ in range(2)], "c string")
-    small = {r["value"]: r["code"] for r in cleaning.code_dictionary(df, "c").collect()}
-    monkeypatch.setattr(cleaning, "DICTIONARY_SINGLE_TASK_MAX", 0)
-    large = {r["value"]: r["code"] for r in cleaning.code_dictionary(df, "c").collect()}
-    assert small == large
-    assert [v for v, _ in sorted(small.items(), key=lambda kv: kv[1])] == sorted(values, key=lambda v: v.encode("utf-8"))
+    codes = {r["value"]: r["code"] for r in cleaning.code_dictionary(df, "c").collect()}
+    assert codes == {v: i for i, v in enumerate(sorted(values, key=lambda v: v.encode("utf-8")))}

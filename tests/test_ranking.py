@@ -33,12 +33,32 @@ def test_exact_size_sample_is_capped_at_n(spark):
     assert ranking.exact_size_sample(df, 10).count() == 10
 
 
-def test_many_buckets_give_the_same_choice(spark, monkeypatch):
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles keep 50 partitions, however little data they hold."""
+    wanted = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_sample_takes_the_lowest_hashes(spark, monkeypatch, many_partitions):
     df = spark.range(3000).withColumn("k", F.col("id") % 13)
-    small = sorted(r.id for r in ranking.exact_fraction_sample(df, 0.1).collect())
-    monkeypatch.setattr(ranking, "BUCKETS_FLOOR", 64)
-    many = sorted(r.id for r in ranking.exact_fraction_sample(df, 0.1).collect())
-    assert small == many and len(many) == 300
+    lowest = df.orderBy(ranking.row_hash(df.columns, 42, "sample")).limit(300)
+    expected = sorted(r.id for r in lowest.collect())
+    for bits in (1, 12, 20):
+        monkeypatch.setattr(ranking, "LEADING_BITS", bits)
+        assert sorted(r.id for r in ranking.exact_fraction_sample(df, 0.1).collect()) == expected
+
+
+def test_quota_of_nothing_or_everything(spark):
+    df = spark.range(70)
+    assert ranking.exact_size_sample(df, 0).count() == 0
+    assert ranking.exact_fraction_sample(df, 1.0).count() == 70
+    assert ranking.exact_fraction_sample(df.limit(0), 0.5).count() == 0
 
 
 def test_stratified_split_counts(spark):
@@ -65,13 +85,12 @@ def test_split_does_not_reuse_the_sample_choice(spark):
     assert sample != test
 
 
-def test_ordered_scan_matches_a_plain_window(spark, monkeypatch):
+def test_ordered_scan_matches_a_plain_window(spark, many_partitions):
     from pyspark.sql import Window
 
     df = spark.range(2000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 1009 / 10.0).alias("s"), F.lit(1).alias("c")
     ).groupBy("g", "s").agg(F.sum("c").alias("c"))
-    monkeypatch.setattr(ranking, "BUCKETS_FLOOR", 50)
     got = ranking.ordered_scan(df, ["g"], "s", ["c"], lead_cols=["c"], descending=True)
     w = Window.partitionBy("g").orderBy(F.desc("s"))
     exp = df.select("g", "s", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_c"),
