@@ -23,6 +23,7 @@ from tarmac.functions.parsing import is_weekend, route_key
 from tarmac.operators.cleaning import AIRLINE, apply_dictionary, code_dictionary
 from tarmac.operators.joins import lookup_with_default, sized_broadcast
 from tarmac.operators.weather import DEST_PREFIX, MEASURES
+from tarmac.session import ensure_checkpointing
 
 LABEL = "Delayed"
 CODED = (AIRLINE, "Origin", "Dest")
@@ -205,7 +206,7 @@ class FeatureModel:
             oof = per.join(totals, on=cols).select(
                 *cols, "__fold", F.when(rest > 0, (F.col("__s_all") - F.col("__s")) / rest).alias("__oof")
             )
-            out = out.join(oof, on=[*cols, "__fold"], how="left")
+            out = out.join(sized_broadcast(oof), on=[*cols, "__fold"], how="left")
             out = out.withColumn(name, F.coalesce(F.col("__oof"), F.lit(self.defaults[name]))).drop("__oof")
         return out
 
@@ -262,19 +263,21 @@ def fit_feature_model(
     features = list(BASELINE_FEATURES)
     tables: dict[str, DataFrame] = {}
     defaults: dict[str, float] = {}
-    dicts = airport_dictionaries(all_rows).cache()
+    # Tables are stored when fitted, since every transform reads them.
+    ensure_checkpointing(all_rows.sparkSession)
+    dicts = airport_dictionaries(all_rows).checkpoint()
     tables["dict_Origin"] = dicts.filter(F.col("column") == "Origin").select("value", "code", "n")
     tables["dict_Dest"] = dicts.filter(F.col("column") == "Dest").select("value", "code", "n")
-    tables["route_freq"] = route_counts(all_rows)
+    tables["route_freq"] = route_counts(all_rows).checkpoint()
     if weather:
         present = all_rows.agg(*[F.count(c).alias(c) for c in WEATHER_FEATURES if c in all_rows.columns]).first()
         features += [c for c in WEATHER_FEATURES if present is not None and c in present.asDict() and present[c] > 0]
         volume, vdefault = fit_group_volume(train)
-        tables["origin_day_volume"] = volume
+        tables["origin_day_volume"] = volume.checkpoint()
         defaults["origin_day_volume"] = _scalar(vdefault) or 0.0
         for keys, name in ((["Origin", "Month"], "te_origin_month"), (["Origin", "Dest"], "te_route")):
             stats, tdefault = fit_target_encoding(train, keys, name)
-            tables[name] = stats
+            tables[name] = stats.checkpoint()
             defaults[name] = _scalar(tdefault) or 0.0
         features += list(ENGINEERED)
     model = FeatureModel(features=features, tables=tables, defaults=defaults)

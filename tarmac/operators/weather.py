@@ -304,17 +304,15 @@ def fit_fill_values(
     """Fill values of the two-round median fill: per (scope, by) group, then per scope.
 
     The second round is the median of each column after the first fill, so
-    it is computed over the partly filled rows. Both results are small
-    tables (groups x columns) that :func:`apply_fill_values` joins back.
+    it is computed over the partly filled rows. Both results are stored once,
+    as small tables (groups x columns) that :func:`apply_fill_values` joins back.
     """
     cols = [c for c in cols if c in df.columns]
     scope = list(scope)
-    first = df.groupBy(*scope, by).agg(*[F.median(c).alias(f"__m1_{c}") for c in cols])
+    ensure_checkpointing(df.sparkSession)
+    first = df.groupBy(*scope, by).agg(*[F.median(c).alias(f"__m1_{c}") for c in cols]).checkpoint()
     filled = _apply_round(df, first, cols, [*scope, by], "__m1_")
-    if scope:
-        second = filled.groupBy(*scope).agg(*[F.median(c).alias(f"__m2_{c}") for c in cols])
-    else:
-        second = filled.agg(*[F.median(c).alias(f"__m2_{c}") for c in cols])
+    second = filled.groupBy(*scope).agg(*[F.median(c).alias(f"__m2_{c}") for c in cols]).checkpoint()
     return first, second
 
 

@@ -2,15 +2,13 @@
 
 Fitted pipelines (feature lookup tables plus the MLlib model) are saved below
 the session's checkpoint folder and reused by later jobs over the same input
-folder, so the boosted model behind scoring and group reports is trained
-once.
+files, so the boosted model behind scoring and group reports is trained once.
+When a file changes, the models are trained anew.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,9 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 THRESHOLD = 0.5
 CUTS = (("fixed_0.35", 0.35), ("fixed_0.5", 0.5))
-PIPELINE_VERSION = "2"
+PIPELINE_VERSION = "3"
+BASELINE_TABLES = ("flight_records",)
+WEATHER_TABLES = BASELINE_TABLES + ("airports", "weather_stations", "weather_observations")
 OUTPUT_KEYS = ("FlightDate", "Origin", "Dest")
 
 
@@ -42,9 +42,24 @@ def _time_split(df: DataFrame) -> DataFrame:
     return ranking.time_split(df, "FlightDate", TIME_CUTOFF)
 
 
-def _registry(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tarmac/models/v{PIPELINE_VERSION}-{key}/{name}"
+def inputs_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """A key of the tables' files: their paths, sizes and times of change. File contents are not read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    return files.agg(F.hex(F.bit_xor("file"))).first()[0]
+
+
+def _registry(spark: SparkSession, data_dir: str, weather: bool, split: str) -> str:
+    key = inputs_key(spark, data_dir, WEATHER_TABLES if weather else BASELINE_TABLES)
+    return f"{checkpoint_root(spark)}/tarmac/models/v{PIPELINE_VERSION}-{key}/{'weather' if weather else 'baseline'}_{split}"
+
+
+def _saved_name(kind: str, forest_trees: int) -> str:
+    return f"forest_{forest_trees}" if kind == "forest" else kind
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -61,7 +76,7 @@ def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def split_flights(spark: SparkSession, data_dir: str, weather: bool, split: str) -> DataFrame:
-    """Cleaned (or weather-merged) flights with a ``split`` column, written once per run."""
+    """Cleaned (or weather-merged) flights with a ``split`` column, written to a table of their own."""
     base = merged_flights(spark, data_dir) if weather else cleaned_flights(spark, data_dir)
     split_df = _stratified(base) if split == "stratified" else _time_split(base)
     return _materialize(spark, split_df, f"split_{'weather' if weather else 'baseline'}_{split}")
@@ -102,29 +117,39 @@ def load_pipeline(spark: SparkSession, path: str, kind: str):
     return feat.FeatureModel.load(spark, f"{path}/features"), models.load_model(kind, f"{path}/model")
 
 
+def train_pipelines(
+    spark: SparkSession, data_dir: str, data: DataFrame, weather: bool, kinds: tuple[str, ...], forest_trees: int
+):
+    """Fit (feature model, model) per kind on the training rows of ``data``, ready to score rows with raw airline text."""
+    carriers = airline_dictionary(cleaned_text_flights(spark, data_dir))
+    fitted = _fit_pipeline(spark, data, weather, kinds, forest_trees)
+    for fm, _ in fitted.values():
+        fm.tables["dict_airline"] = carriers
+    return fitted
+
+
 def experiment_pipelines(
-    spark: SparkSession, data_dir: str, weather: bool, split: str, kinds: tuple[str, ...], forest_trees: int
+    spark: SparkSession,
+    data_dir: str,
+    weather: bool,
+    split: str,
+    kinds: tuple[str, ...],
+    forest_trees: int,
+    data: DataFrame | None = None,
 ):
-    """Fitted (feature model, model) per kind, trained once per input folder and reused."""
-    name = f"{'weather' if weather else 'baseline'}_{split}"
-    out = {}
-    missing = []
-    for kind in kinds:
-        path = _registry(spark, data_dir, f"{name}/{kind}")
-        if _exists(spark, f"{path}/model"):
-            out[kind] = load_pipeline(spark, path, kind)
-        else:
-            missing.append(kind)
+    """Saved (feature model, model) per kind; those missing for these input files are trained first.
+
+    ``data`` is the split table when the caller has it already.
+    """
+    root = _registry(spark, data_dir, weather, split)
+    paths = {kind: f"{root}/{_saved_name(kind, forest_trees)}" for kind in kinds}
+    missing = tuple(kind for kind in kinds if not _exists(spark, f"{paths[kind]}/model/metadata"))
     if missing:
-        data = split_flights(spark, data_dir, weather, split)
-        fitted = _fit_pipeline(spark, data, weather, tuple(missing), forest_trees)
-        carriers = airline_dictionary(cleaned_text_flights(spark, data_dir))
-        for kind, (fm, model) in fitted.items():
-            fm.tables["dict_airline"] = carriers
-            path = _registry(spark, data_dir, f"{name}/{kind}")
-            save_pipeline(path, fm, model)
-            out[kind] = load_pipeline(spark, path, kind)
-    return out
+        if data is None:
+            data = split_flights(spark, data_dir, weather, split)
+        for kind, (fm, model) in train_pipelines(spark, data_dir, data, weather, missing, forest_trees).items():
+            save_pipeline(paths[kind], fm, model)
+    return {kind: load_pipeline(spark, paths[kind], kind) for kind in kinds}
 
 
 def score_rows(fm: feat.FeatureModel, model, rows: DataFrame) -> DataFrame:
@@ -133,10 +158,11 @@ def score_rows(fm: feat.FeatureModel, model, rows: DataFrame) -> DataFrame:
     return scored.drop(*fm.feature_columns(), *[c for c in feat.ENGINEERED if c in scored.columns and c not in rows.columns])
 
 
-def _test_scores(spark, data_dir, weather, split, kinds, forest_trees) -> DataFrame:
-    data = split_flights(spark, data_dir, weather, split)
+def _test_scores(spark, data_dir, weather, split, kinds, forest_trees, data: DataFrame | None = None) -> DataFrame:
+    if data is None:
+        data = split_flights(spark, data_dir, weather, split)
     test = data.filter(F.col("split") == "test")
-    pipes = experiment_pipelines(spark, data_dir, weather, split, kinds, forest_trees)
+    pipes = experiment_pipelines(spark, data_dir, weather, split, kinds, forest_trees, data)
     parts = []
     for kind, (fm, model) in pipes.items():
         s = score_rows(fm, model, test).select(
@@ -222,7 +248,7 @@ def time_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("split") == "train", F.col(feat.LABEL).cast("double"))).alias("train_rate"),
         F.avg(F.when(F.col("split") == "test", F.col(feat.LABEL).cast("double"))).alias("test_rate"),
     ).withColumn("__one", F.lit(1))
-    scores = _test_scores(spark, data_dir, True, "time", kinds, models.FOREST_TREES)
+    scores = _test_scores(spark, data_dir, True, "time", kinds, models.FOREST_TREES, data)
     report = _test_report(scores, extra=True).drop("n_test").withColumn("__one", F.lit(1))
     joined = report.join(F.broadcast(sizes), on="__one")
     return joined.select(
@@ -279,7 +305,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_pipeline_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved boosted pipeline of the weather experiment (trained if missing)."""
     experiment_pipelines(spark, data_dir, True, "stratified", ("boosted",), models.FOREST_TREES)
-    return _registry(spark, data_dir, "weather_stratified/boosted")
+    return f"{_registry(spark, data_dir, True, 'stratified')}/boosted"
 
 
 def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,34 +315,43 @@ def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*OUTPUT_KEYS, F.col(feat.LABEL).alias("label"), "score", "prediction")
 
 
-def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the baseline pipelines, reload them, and count cleaned rows whose reloaded score differs."""
+def count_changed_scores(before: DataFrame, after: DataFrame, row_cols: list[str]) -> DataFrame:
+    """Rows scored (``n_scored``) and those whose score differs between two scorings of the same rows (``n_differ``).
+
+    Identical rows share a key and, scored by one model, a score; so a key
+    matches when its row count and score range agree in both scorings.
+    """
+    key = ranking.row_hash(row_cols, 0, "row").alias("key")
+
+    def ranges(scored: DataFrame, name: str) -> DataFrame:
+        return scored.select(key, "score").groupBy("key").agg(F.struct(F.count("*").alias("n"), F.min("score"), F.max("score")).alias(name))
+
+    both = ranges(before, "old").join(ranges(after, "new"), on="key", how="full")
+    rows = F.greatest(F.coalesce("old.n", F.lit(0)), F.coalesce("new.n", F.lit(0)))
+    return both.agg(
+        F.coalesce(F.sum("old.n"), F.lit(0)).cast("long").alias("n_scored"),
+        F.coalesce(F.sum(F.when(F.col("old").eqNullSafe(F.col("new")), 0).otherwise(rows)), F.lit(0)).cast("long").alias("n_differ"),
+    )
+
+
+def save_and_reload_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest_trees: int = models.FOREST_TREES
+) -> DataFrame:
+    """Fit the baseline pipelines, save and reload them, and count cleaned rows whose reloaded score differs.
+
+    The scores before saving come from the fitted objects themselves, so
+    anything that saving loses shows.
+    """
     out = out_dir or work_dir(spark, "save_and_reload_model")
-    kinds = ("logistic", "forest")
-    pipes = experiment_pipelines(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES)
-    rows = cleaned_flights(spark, data_dir)
-    rows = rows.withColumn("__row", ranking.row_hash(rows.columns, 0, "row"))
+    data = split_flights(spark, data_dir, False, "stratified")
+    rows = cleaned_text_flights(spark, data_dir)
     parts = []
-    for kind, (fm, model) in pipes.items():
-        path = f"{out}/{kind}"
-        save_pipeline(path, fm, model)
-        before = score_rows(fm, model, rows).select("__row", F.col("score").alias("before"))
-        fm2, model2 = load_pipeline(spark, path, kind)
-        after = score_rows(fm2, model2, rows).select("__row", F.col("score").alias("after"))
-        # Identical rows share a key and, scored by the same model, a score; so a
-        # key matches when its row count and score range agree before and after.
-        b = before.groupBy("__row").agg(
-            F.count("*").alias("nb"), F.min("before").alias("lo_b"), F.max("before").alias("hi_b")
-        )
-        a = after.groupBy("__row").agg(F.count("*").alias("na"), F.min("after").alias("lo_a"), F.max("after").alias("hi_a"))
-        cmp = b.join(a, on="__row", how="full")
-        same = (F.col("nb") == F.col("na")) & (F.col("lo_b") == F.col("lo_a")) & (F.col("hi_b") == F.col("hi_a"))
-        parts.append(
-            cmp.agg(
-                F.sum(F.coalesce(F.col("nb"), F.lit(0))).cast("long").alias("n_scored"),
-                F.sum(F.when(F.coalesce(same, F.lit(False)), 0).otherwise(F.greatest(F.coalesce("nb", F.lit(0)), F.coalesce("na", F.lit(0))))).cast("long").alias("n_differ"),
-            ).select(F.lit(kind).alias("model"), "n_scored", "n_differ")
-        )
+    for kind, (fm, model) in train_pipelines(spark, data_dir, data, False, ("logistic", "forest"), forest_trees).items():
+        before = _materialize(spark, score_rows(fm, model, rows), "scores_before_saving")
+        save_pipeline(f"{out}/{kind}", fm, model)
+        after = score_rows(*load_pipeline(spark, f"{out}/{kind}", kind), rows)
+        changed = count_changed_scores(before, after, rows.columns)
+        parts.append(changed.select(F.lit(kind).alias("model"), "n_scored", "n_differ"))
     return parts[0].unionByName(parts[1])
 
 
