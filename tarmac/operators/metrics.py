@@ -147,21 +147,27 @@ def pr_curve(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return points.unionByName(ends)
 
 
-def roc_curve(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def roc_curve(tt: DataFrame, group_cols: Sequence[str], keep_first: bool = False) -> DataFrame:
     """ROC points from (0, 0), dropping interior points whose steps in and out are equal.
 
+    With ``keep_first`` the highest score always keeps its point, and a rate is
+    NULL only when its own class is absent; otherwise both are NULL then.
+
     The step into a score point is its own (q, p); the step out is the next
     point's. Points are numbered from 0 with a second ordered scan, so no
     window ever spans a whole group.
     """
     group_cols = list(group_cols)
     keep = F.col("next_p").isNull() | (F.col("p") != F.col("next_p")) | (F.col("q") != F.col("next_q"))
+    if keep_first:
+        keep = keep | ((F.col("tp") == F.col("p")) & (F.col("fp") == F.col("q")))
     kept = tt.filter(keep).withColumn("__one", F.lit(1).cast("long"))
     numbered = ordered_scan(kept, group_cols, "s", ["__one"], descending=True)
-    # With one class only, neither rate is defined.
-    both = (F.col("tot_pos") > 0) & (F.col("tot_neg") > 0)
-    fpr = F.when(both, F.col("fp").cast("double") / F.col("tot_neg"))
-    tpr = F.when(both, F.col("tp").cast("double") / F.col("tot_pos"))
+    has_neg, has_pos = F.col("tot_neg") > 0, F.col("tot_pos") > 0
+    if not keep_first:
+        has_neg = has_pos = has_neg & has_pos
+    fpr = F.when(has_neg, F.col("fp").cast("double") / F.col("tot_neg"))
+    tpr = F.when(has_pos, F.col("tp").cast("double") / F.col("tot_pos"))
     points = numbered.select(
         *group_cols, F.col("cum___one").cast("int").alias("point"), fpr.alias("fpr"), tpr.alias("tpr"),
         F.col("s").cast("double").alias("threshold"),
@@ -169,8 +175,8 @@ def roc_curve(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     origin = tt.groupBy(*group_cols).agg(F.first("tot_pos").alias("tot_pos"), F.first("tot_neg").alias("tot_neg")).select(
         *group_cols,
         F.lit(0).alias("point"),
-        F.when(both, F.lit(0.0)).alias("fpr"),
-        F.when(both, F.lit(0.0)).alias("tpr"),
+        F.when(has_neg, F.lit(0.0)).alias("fpr"),
+        F.when(has_pos, F.lit(0.0)).alias("tpr"),
         F.lit(None).cast("double").alias("threshold"),
     )
     return origin.unionByName(points)

@@ -7,7 +7,7 @@ computed per model in one grouped plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import metrics
@@ -17,6 +17,7 @@ from tarmac.sources.files import write_csv
 THRESHOLD = 0.5
 RECALL_TARGET = 0.60
 FIXED_CUTS = (("fixed_0.35", 0.35), ("fixed_0.5", 0.5))
+BAND_LIMITS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 GROUP_K = 5
 GROUP_MIN_ROWS = 200
 BOOSTED = "boosted"
@@ -112,3 +113,26 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area per model from 10,000 fixed score bins, for score sets too large to sort."""
     return metrics.binned_roc_auc(logged_scores(spark, data_dir), ["model"])
+
+
+def roc_curve_sklearn_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points per model as scikit-learn lists them: the highest score always keeps its point."""
+    return metrics.roc_curve(_test_table(spark, data_dir), ["model"], keep_first=True)
+
+
+def _score_summary() -> list[Column]:
+    return [F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("late_rate")]
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score beside the observed late share, per model and tenth of the score range."""
+    band = sum((F.col("score") >= limit).cast("int") for limit in BAND_LIMITS)
+    return logged_scores(spark, data_dir).groupBy("model", band.alias("band")).agg(*_score_summary())
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area, mean score and late share of the test rows, per model and month of flight."""
+    keys = ["model", "month"]
+    scores = logged_scores(spark, data_dir).withColumn("month", F.trunc("FlightDate", "month"))
+    auc = metrics.roc_auc(metrics.threshold_table(scores, keys), keys).select(*keys, "auc")
+    return scores.groupBy(*keys).agg(*_score_summary()).join(auc, on=keys, how="left")

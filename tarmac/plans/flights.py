@@ -8,10 +8,10 @@ folder is given, and return the rows read back from what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.parsing import late_label
+from tarmac.functions.parsing import is_missing, late_label
 from tarmac.operators import cleaning, profiles, ranking
 from tarmac.session import read_table, work_dir
 from tarmac.sources.files import write_csv, write_parquet
@@ -241,3 +241,30 @@ def exploration_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 def delay_rate_by_distance_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, late count and late share per 250-mile distance band (DistanceGroup)."""
     return profiles.rate_by(cleaned_text_flights(spark, data_dir), ["DistanceGroup"])
+
+
+def aircraft_previous_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned flights beside the arrival delay of the same aircraft's previous flight that day.
+
+    The previous flight has the greatest scheduled departure below the row's
+    own; among several at that time the longest delay counts. It is NULL for
+    the first flight of the day and where the aircraft or the time is missing.
+    """
+    raw = raw_flights(spark, data_dir)
+    rows = cleaning.clean_rows(raw.withColumns({"tail": F.col("Tail_Number"), "departure": F.col("CRSDepTime")}))
+    unknown = is_missing("tail")
+    # Flights of unknown aircraft have no previous one; a hash keeps them from piling up in one group a day.
+    apart = F.when(unknown, F.xxhash64("Origin", "Dest", "departure"))
+    earlier = Window.partitionBy("FlightDate", "tail", apart).orderBy("departure").rangeBetween(Window.unboundedPreceding, -1)
+    arrival = F.when(F.col("departure").isNotNull(), F.struct("departure", "ArrDelayMinutes"))
+    previous = F.max(arrival).over(earlier)["ArrDelayMinutes"]
+    return rows.select(
+        "FlightDate",
+        F.col("tail").alias("Tail_Number"),
+        F.col("departure").alias("CRSDepTime"),
+        "Origin",
+        "Dest",
+        "ArrDelayMinutes",
+        "Delayed",
+        F.when(~unknown & F.col("departure").isNotNull(), previous).alias("prev_arr_delay"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.parsing import is_missing, late_label, parse_iso_date, to_measure
 from tarmac.operators import weather
 from tarmac.operators.joins import sized_broadcast
 from tarmac.operators import cleaning
@@ -212,3 +213,62 @@ def monthly_weather_medians_approx(spark: SparkSession, data_dir: str) -> DataFr
         )
     )
     return agg.select("Month", rows.alias("r")).select("Month", "r.*")
+
+
+def origin_weather_effect(
+    spark: SparkSession, data_dir: str, heavy_prcp_mm: float = 10.0, strong_gust_kmh: float = 50.0
+) -> DataFrame:
+    """Late share per origin on days with and without heavy precipitation or strong gusts there.
+
+    Days without a weather row, or with neither measure, count as unknown.
+    """
+    limits = (F.col("prcp") >= heavy_prcp_mm, F.col("wpgt") >= strong_gust_kmh)
+    severe = F.when(F.coalesce(*limits).isNotNull(), F.coalesce(limits[0], F.lit(False)) | F.coalesce(limits[1], F.lit(False)))
+    daily = normalize_weather(spark, data_dir).select(F.col("date").alias("FlightDate"), "Origin", severe.alias("severe"))
+    flights = cleaned_text_flights(spark, data_dir).select("FlightDate", "Origin", F.col("Delayed").cast("double").alias("late"))
+    severe = F.col("severe")
+    return flights.join(sized_broadcast(daily), on=["FlightDate", "Origin"], how="left").groupBy("Origin").agg(
+        F.count_if(severe).alias("n_severe"),
+        F.avg(F.when(severe, F.col("late"))).alias("rate_severe"),
+        F.count_if(~severe).alias("n_calm"),
+        F.avg(F.when(~severe, F.col("late"))).alias("rate_calm"),
+        F.count_if(severe.isNull()).alias("n_unknown"),
+    )
+
+
+def airport_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled, cancelled, diverted, flown and late flights per origin and day, beside that day's weather."""
+    raw = read_table(spark, data_dir, "flight_records")
+    cancelled, diverted = cleaning.flagged(raw, ("Cancelled",)), cleaning.flagged(raw, ("Diverted",))
+    flown = cleaning.cleaning_stage(raw) == cleaning.STAGE_KEPT
+    late = late_label(to_measure("ArrDelayMinutes", dict(raw.dtypes)["ArrDelayMinutes"]), cleaning.DELAY_THRESHOLD) == 1
+    days = (
+        raw.filter(~is_missing("Origin"))
+        .select("Origin", parse_iso_date("FlightDate").alias("FlightDate"), cancelled.alias("cancelled"),
+                (~cancelled & diverted).alias("diverted"), flown.alias("flown"), (flown & late).alias("late"))
+        .filter(F.col("FlightDate").isNotNull())
+        .groupBy("Origin", "FlightDate")
+        .agg(F.count("*").alias("scheduled"), *[F.count_if(F.col(c)).alias(c) for c in ("cancelled", "diverted", "flown", "late")])
+    )
+    daily = normalize_weather(spark, data_dir).withColumnRenamed("date", "FlightDate")
+    return days.join(sized_broadcast(daily), on=["Origin", "FlightDate"], how="left")
+
+
+def station_fallback_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily weather per airport from its nearest station that has readings in the year.
+
+    ``fallback`` marks airports whose nearest station has none, so another one
+    stands in. Written below ``fallback_feed``, apart from the plain feed.
+    """
+    out = out_dir or work_dir(spark, "station_fallback_weather")
+    airports, stations = read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "weather_stations")
+    obs = read_table(spark, data_dir, "weather_observations")
+    reporting = obs.filter(weather.year_window("time", YEAR_START, YEAR_END)).select("station")
+    pairs = weather.nearest_station(airports, stations.join(reporting, on="station", how="left_semi"))
+    nearest = weather.nearest_station(airports, stations).select("code", F.col("station").alias("nearest"))
+    matched = pairs.join(nearest, on="code").select(
+        F.col("code").alias("Origin"), "distance_km", (F.col("station") != F.col("nearest")).alias("fallback")
+    )
+    feed = weather.station_observations(pairs, obs, YEAR_START, YEAR_END).join(sized_broadcast(matched), on="Origin")
+    write_parquet(feed.select("date", "Origin", "station", "distance_km", "fallback", *weather.MEASURES, "fetched_at"), f"{out}/fallback_feed")
+    return spark.read.parquet(f"{out}/fallback_feed")
