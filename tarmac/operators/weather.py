@@ -231,13 +231,16 @@ def harmonize_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map variant feed column names onto the canonical daily schema.
 
     Keeps date, Origin and the ten measures (narrowed to FLOAT), coalescing a
-    canonical column with its aliases in the documented order. Unknown
+    canonical column with its aliases in the documented order. A feed without
+    an Origin column names its airports in ``station``. Unknown
     columns are dropped (except those named in ``keep``); no rows are removed.
     """
     dtypes = dict(df.dtypes)
     out: list[Column] = []
     for name in ("date", "Origin") + MEASURES:
         sources = [c for c in (name,) + ALIASES.get(name, ()) if c in dtypes]
+        if name == "Origin" and not sources and "station" in dtypes:
+            sources = ["station"]
         if name == "date":
             parts = [_as_date(F.col(c), dtypes[c]) for c in sources]
         elif name == "Origin":

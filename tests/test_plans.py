@@ -47,3 +47,7 @@ def test_weather_window_pushed_to_scan(spark, small_dir):
     text = _formatted(spark, weather.normalize_weather(spark, small_dir))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "time" in line]
     assert pushed and all("GreaterThanOrEqual(time" in line for line in pushed)
+
+
+def test_merged_flights_read_stored_medians(spark, small_dir):
+    assert "median" not in _plan(weather.merged_flights(spark, small_dir))

@@ -106,3 +106,10 @@ def test_nearest_station_of_few_far_apart(spark):
             return math.acos(max(-1, min(1, math.sin(p1) * math.sin(p2) + math.cos(p1) * math.cos(p2) * math.cos(l1 - l2))))
 
         assert found == {f"P{i}": f"S{min(range(len(sites)), key=lambda j: angle(p, sites[j]))}" for i, p in enumerate(places)}
+
+
+def test_station_names_the_airport_when_origin_is_absent(spark):
+    feed = spark.createDataFrame([("2020-01-01", "AAA", 1.0)], "date string, station string, tavg double")
+    assert weather.harmonize_columns(feed).first()["Origin"] == "AAA"
+    both = feed.withColumn("Origin", F.lit(None).cast("string"))
+    assert weather.harmonize_columns(both).first()["Origin"] is None
