@@ -14,6 +14,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space beside other white space can merge with it, so such texts are encoded in one go.
 MERGING_SPACE = re.compile(r"\s \s|^ |  ")
 REMEMBERED = 300_000
+#: The vocabulary's one special token; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -33,6 +35,7 @@ class Encoder(dict):
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = np.array([len(ranks)], dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -44,7 +47,10 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        """Ids of a whole text; strings of special tokens count as ordinary text."""
+        """Ids of a whole text; the special token, where a text spells it out, is one id."""
+        return self.end_of_text.join(map(self.plain_ids, text.split(END_OF_TEXT)))
+
+    def plain_ids(self, text: str) -> bytes:
         if MERGING_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")
