@@ -256,17 +256,25 @@ def per_group_report(
 
 
 def binned_roc_auc(
-    df: DataFrame, group_cols: Sequence[str], bins: int = 10000, label: str = "label", score: str = "score"
+    df: DataFrame, group_cols: Sequence[str], side: int = 32, label: str = "label", score: str = "score"
 ) -> DataFrame:
-    """ROC area from scores grouped into ``bins`` equal-width bins over [0, 1].
+    """ROC area from scores dealt to ``side`` squared bins of about equal size.
 
-    Pairs that fall in the same bin count one half, so the error is at most
-    half the share of such pairs. The per-bin table has at most ``bins``
-    rows per group, so its running sums use an ordinary window.
+    Bins end at sketched quantiles of each group's scores, so they follow
+    scores that cluster. Pairs that fall in the same bin count one half, so the
+    error is at most half the share of such pairs. The per-bin table has at
+    most ``side`` squared rows per group, so its running sums use an ordinary
+    window.
     """
     group_cols = list(group_cols)
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    per_bin = df.groupBy(*group_cols, b.alias("bin")).agg(
+    shares = [i / side**2 for i in range(1, side**2)]
+    ends = df.groupBy(*group_cols).agg(F.percentile_approx(F.col(score).cast("double"), shares, 10_000).alias("__ends"))
+    # Every side-th end, so that two short searches find a score's bin.
+    ends = ends.withColumn("__far", F.filter("__ends", lambda _, i: (i + 1) % side == 0))
+    below = lambda array: F.size(F.filter(array, lambda end: end < F.col(score)))
+    rows = df.join(sized_broadcast(ends), on=group_cols).withColumn("__far", below(F.col("__far")))
+    near = F.slice("__ends", F.col("__far") * side + 1, F.lit(side - 1))
+    per_bin = rows.groupBy(*group_cols, (F.col("__far") * side + below(near)).alias("bin")).agg(
         F.sum(F.col(label).cast("long")).alias("p"), F.sum((1 - F.col(label)).cast("long")).alias("q")
     )
     w = Window.partitionBy(*group_cols).orderBy(F.desc("bin"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.parsing import safe_ratio
 from tarmac.operators import metrics
+from tarmac.operators.joins import sized_broadcast
 from tarmac.session import read_table, work_dir
 from tarmac.sources.files import write_csv
 
@@ -20,6 +22,7 @@ FIXED_CUTS = (("fixed_0.35", 0.35), ("fixed_0.5", 0.5))
 BAND_LIMITS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 GROUP_K = 5
 GROUP_MIN_ROWS = 200
+GROUP_KEYS = (("Origin=", "Origin"), ("Airline=", "IATA_Code_Operating_Airline"))
 BOOSTED = "boosted"
 
 
@@ -111,7 +114,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area per model from 10,000 fixed score bins, for score sets too large to sort."""
+    """ROC area per model from about a thousand score bins, for score sets too large to sort."""
     return metrics.binned_roc_auc(logged_scores(spark, data_dir), ["model"])
 
 
@@ -136,3 +139,34 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = logged_scores(spark, data_dir).withColumn("month", F.trunc("FlightDate", "month"))
     auc = metrics.roc_auc(metrics.threshold_table(scores, keys), keys).select(*keys, "auc")
     return scores.groupBy(*keys).agg(*_score_summary()).join(auc, on=keys, how="left")
+
+
+def calibrated_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-F1 thresholds per airport and airline, chosen on train rows, against the model's global one on test rows.
+
+    A group with fewer than ``GROUP_MIN_ROWS`` train rows, or no late one,
+    takes the global threshold. Labels of test rows never move a threshold.
+    """
+    scores = logged_scores(spark, data_dir, split=None).filter(F.col("split").isin("train", "test"))
+    keys, train, late = ["model", "group"], F.col("split") == "train", F.col("label") == 1
+    names = [F.concat(F.lit(prefix), F.col(key)) for prefix, key in GROUP_KEYS]
+    grouped = scores.select("model", "split", "label", "score", F.explode(F.array_compact(F.array(*names))).alias("group"))
+
+    def best(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        table = metrics.threshold_table(rows.filter(F.col("split") == "train"), by).filter(F.col("tot_pos") > 0)
+        return metrics.best_f1(table, by).select(*by, F.col("threshold").cast("double").alias(name))
+
+    sizes = grouped.groupBy(*keys).agg(F.count_if(train).alias("n_train"), F.count_if(~train).alias("n_test"))
+    chosen = sizes.join(best(scores, ["model"], "overall"), on="model", how="left").join(best(grouped, keys, "own"), on=keys, how="left")
+    own = F.when(F.col("n_train") >= GROUP_MIN_ROWS, F.col("own"))
+    chosen = sized_broadcast(chosen.select(*keys, "n_train", "n_test", "overall", F.coalesce(own, "overall").alias("threshold")))
+
+    def f1(threshold: str) -> Column:
+        """F1 = 2tp / (predicted late + late)."""
+        predicted = F.col("score") >= F.col(threshold)
+        value = safe_ratio(2 * F.count_if(predicted & late), F.count_if(predicted) + F.count_if(late))
+        return F.when(F.first(threshold).isNotNull(), value)
+
+    tested = grouped.filter(~train).join(chosen.select(*keys, "threshold", "overall"), on=keys)
+    rates = tested.groupBy(*keys).agg(f1("threshold").alias("f1"), f1("overall").alias("f1_global"))
+    return chosen.join(rates, on=keys, how="left").select(*keys, "n_train", "n_test", "threshold", "f1", "f1_global")

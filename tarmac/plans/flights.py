@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.functions.parsing import is_missing, late_label
 from tarmac.operators import cleaning, profiles, ranking
 from tarmac.session import read_table, work_dir
+from tarmac.sources.csv import read_csv_by_header
 from tarmac.sources.files import write_csv, write_parquet
 
 SAMPLE_FRACTION = 0.01
@@ -46,8 +48,24 @@ def clean_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None
     the output so later runs can encode the same way) and ``audit`` (the
     cleaning counts). Returns the cleaned rows read back from Parquet.
     """
-    out = out_dir or work_dir(spark, "clean_flights")
-    raw = raw_flights(spark, data_dir)
+    return publish_clean_flights(raw_flights(spark, data_dir), out_dir or work_dir(spark, "clean_flights"))
+
+
+def clean_csv_flights(spark: SparkSession, files: list[str], schema: StructType, out_dir: str | None = None) -> DataFrame:
+    """Clean headed CSV files of flight records as :func:`clean_flights` cleans a table.
+
+    Columns are matched by name, missing-value tokens are NULL in every column,
+    and quoted fields may hold line breaks. The files are parsed once, into a
+    Parquet copy that all cleaning steps read.
+    """
+    parsed = work_dir(spark, "parsed_flights")
+    write_parquet(read_csv_by_header(spark, files, schema, line_breaks=True), parsed)
+    return publish_clean_flights(spark.read.parquet(parsed), out_dir or work_dir(spark, "clean_csv_flights"))
+
+
+def publish_clean_flights(raw: DataFrame, out: str) -> DataFrame:
+    """Clean ``raw`` and write the tables that :func:`clean_flights` names below ``out``."""
+    spark = raw.sparkSession
     text_rows = cleaning.clean_rows(raw)
     write_parquet(cleaning.airline_dictionary(text_rows), f"{out}/airline_dictionary")
     dictionary = spark.read.parquet(f"{out}/airline_dictionary")

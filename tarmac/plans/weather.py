@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.functions.parsing import is_missing, late_label, parse_iso_date, to_measure
 from tarmac.operators import weather
@@ -11,6 +12,7 @@ from tarmac.operators.joins import sized_broadcast
 from tarmac.operators import cleaning
 from tarmac.plans.flights import cleaned_flights, cleaned_text_flights
 from tarmac.session import read_table, work_dir
+from tarmac.sources.csv import read_header_groups, union_by_name
 from tarmac.sources.files import write_csv, write_parquet, write_partitioned
 
 YEAR_START = "2020-01-01"
@@ -109,6 +111,20 @@ def normalize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.normalize_weather(airport_weather_feed(spark, data_dir))
 
 
+def load_weather_feeds(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Canonical daily weather from headed CSV feeds that name their columns differently.
+
+    Each feed is mapped to the canonical names on its own, since ``station``
+    means the airport only in a feed without an Origin column. Then the latest
+    fetch per airport and day wins over all feeds.
+    """
+    measures = [name for m in weather.MEASURES for name in (m, *weather.ALIASES.get(m, ()))]
+    texts = ["date", *weather.ALIASES["date"], "Origin", "station"]
+    schema = StructType.fromDDL(", ".join([*(f"{t} string" for t in texts), *(f"{m} double" for m in measures), "fetched_at timestamp_ntz"]))
+    feeds = [weather.harmonize_columns(feed, keep=["fetched_at"]) for feed in read_header_groups(spark, files, schema)]
+    return weather.normalize_weather(union_by_name(feeds))
+
+
 def merged_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned flights with origin and destination weather joined, before any gap filling."""
     return weather.join_weather(cleaned_flights(spark, data_dir), normalize_weather(spark, data_dir))

@@ -11,17 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite a Parquet table."""
     df.write.mode("overwrite").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
-    """Overwrite a headed CSV folder, text quoted where needed and kept untrimmed; with ``skip_empty`` an empty result writes nothing.
+    """Overwrite a headed CSV folder, text quoted where needed and kept untrimmed.
 
-    Returns True when something was written.
+    With ``skip_empty`` an empty result leaves no CSV file, not even an
+    earlier one. Returns True when something was written.
     """
     if skip_empty and df.isEmpty():
+        if exists(df.sparkSession, path):
+            # Without a header an empty result has no part file.
+            df.write.mode("overwrite").option("header", False).csv(path)
         return False
     plain = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     df.write.mode("overwrite").options(**plain).csv(path)
