@@ -9,17 +9,18 @@ When a file changes, the models are trained anew.
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
-from tarmac.operators import metrics, models, ranking
+from tarmac.operators import group_models, metrics, models, ranking
 from tarmac.operators.cleaning import AIRLINE, airline_dictionary
 from tarmac.plans.flights import TIME_CUTOFF, cleaned_flights, cleaned_text_flights
 from tarmac.plans.weather import merged_flights
 from tarmac.session import checkpoint_root, work_dir
-from tarmac.sources.files import write_csv, write_parquet
+from tarmac.sources.files import exists, write_csv, write_parquet
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -34,6 +35,20 @@ OUTPUT_KEYS = ("FlightDate", "Origin", "Dest")
 # ---------------------------------------------------------------- inputs
 
 
+@dataclasses.dataclass(frozen=True)
+class PublishedTables:
+    """Tables that earlier jobs wrote; the experiments take them in place of a folder of raw tables."""
+
+    #: Cleaned or merged flights, whichever the experiment works on.
+    flights: str
+    #: The airline dictionary kept with the cleaned flights.
+    carriers: str
+
+
+#: A folder of raw tables, or published ones.
+Source = str | PublishedTables
+
+
 def _stratified(df: DataFrame) -> DataFrame:
     return ranking.stratified_split(df, feat.LABEL, TEST_FRACTION, SPLIT_SEED)
 
@@ -42,19 +57,23 @@ def _time_split(df: DataFrame) -> DataFrame:
     return ranking.time_split(df, "FlightDate", TIME_CUTOFF)
 
 
-def inputs_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+def inputs_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...], suffix: str = ".parquet") -> str:
     """A key of the tables' files: their paths, sizes and times of change. File contents are not read."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
+        .load([f"{data_dir.rstrip('/')}/{name}{suffix}" for name in tables])
         .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
     )
     return files.agg(F.hex(F.bit_xor("file"))).first()[0]
 
 
-def _registry(spark: SparkSession, data_dir: str, weather: bool, split: str) -> str:
-    key = inputs_key(spark, data_dir, WEATHER_TABLES if weather else BASELINE_TABLES)
+def _registry(spark: SparkSession, data_dir: Source, weather: bool, split: str) -> str:
+    if isinstance(data_dir, PublishedTables):
+        folder, _, name = data_dir.flights.rpartition("/")
+        key = inputs_key(spark, folder, (name,), suffix="")
+    else:
+        key = inputs_key(spark, data_dir, WEATHER_TABLES if weather else BASELINE_TABLES)
     return f"{checkpoint_root(spark)}/tarmac/models/v{PIPELINE_VERSION}-{key}/{'weather' if weather else 'baseline'}_{split}"
 
 
@@ -62,22 +81,19 @@ def _saved_name(kind: str, forest_trees: int) -> str:
     return f"forest_{forest_trees}" if kind == "forest" else kind
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table below the checkpoint folder and read it back (cuts lineage)."""
-    path = work_dir(spark, name)
+def _materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a table to ``path``, by default below the checkpoint folder, and read it back (cuts lineage)."""
+    path = path or work_dir(spark, name)
     write_parquet(df, path)
     return spark.read.parquet(path)
 
 
-def split_flights(spark: SparkSession, data_dir: str, weather: bool, split: str) -> DataFrame:
+def split_flights(spark: SparkSession, data_dir: Source, weather: bool, split: str) -> DataFrame:
     """Cleaned (or weather-merged) flights with a ``split`` column, written to a table of their own."""
-    base = merged_flights(spark, data_dir) if weather else cleaned_flights(spark, data_dir)
+    if isinstance(data_dir, PublishedTables):
+        base = spark.read.parquet(data_dir.flights)
+    else:
+        base = merged_flights(spark, data_dir) if weather else cleaned_flights(spark, data_dir)
     split_df = _stratified(base) if split == "stratified" else _time_split(base)
     return _materialize(spark, split_df, f"split_{'weather' if weather else 'baseline'}_{split}")
 
@@ -118,10 +134,13 @@ def load_pipeline(spark: SparkSession, path: str, kind: str):
 
 
 def train_pipelines(
-    spark: SparkSession, data_dir: str, data: DataFrame, weather: bool, kinds: tuple[str, ...], forest_trees: int
+    spark: SparkSession, data_dir: Source, data: DataFrame, weather: bool, kinds: tuple[str, ...], forest_trees: int
 ):
     """Fit (feature model, model) per kind on the training rows of ``data``, ready to score rows with raw airline text."""
-    carriers = airline_dictionary(cleaned_text_flights(spark, data_dir))
+    if isinstance(data_dir, PublishedTables):
+        carriers = spark.read.parquet(data_dir.carriers)
+    else:
+        carriers = airline_dictionary(cleaned_text_flights(spark, data_dir))
     fitted = _fit_pipeline(spark, data, weather, kinds, forest_trees)
     for fm, _ in fitted.values():
         fm.tables["dict_airline"] = carriers
@@ -130,7 +149,7 @@ def train_pipelines(
 
 def experiment_pipelines(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     weather: bool,
     split: str,
     kinds: tuple[str, ...],
@@ -143,7 +162,7 @@ def experiment_pipelines(
     """
     root = _registry(spark, data_dir, weather, split)
     paths = {kind: f"{root}/{_saved_name(kind, forest_trees)}" for kind in kinds}
-    missing = tuple(kind for kind in kinds if not _exists(spark, f"{paths[kind]}/model/metadata"))
+    missing = tuple(kind for kind in kinds if not exists(spark, f"{paths[kind]}/model/metadata"))
     if missing:
         if data is None:
             data = split_flights(spark, data_dir, weather, split)
@@ -158,7 +177,7 @@ def score_rows(fm: feat.FeatureModel, model, rows: DataFrame) -> DataFrame:
     return scored.drop(*fm.feature_columns(), *[c for c in feat.ENGINEERED if c in scored.columns and c not in rows.columns])
 
 
-def _test_scores(spark, data_dir, weather, split, kinds, forest_trees, data: DataFrame | None = None) -> DataFrame:
+def _test_scores(spark, data_dir, weather, split, kinds, forest_trees, data: DataFrame | None = None, out: str | None = None) -> DataFrame:
     if data is None:
         data = split_flights(spark, data_dir, weather, split)
     test = data.filter(F.col("split") == "test")
@@ -169,10 +188,8 @@ def _test_scores(spark, data_dir, weather, split, kinds, forest_trees, data: Dat
             F.lit(kind).alias("model"), *OUTPUT_KEYS, AIRLINE, F.col(feat.LABEL).alias("label"), "score", "prediction"
         )
         parts.append(s)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _materialize(spark, out, f"scores_{'weather' if weather else 'baseline'}_{split}")
+    scores = functools.reduce(DataFrame.unionByName, parts)
+    return _materialize(spark, scores, f"scores_{'weather' if weather else 'baseline'}_{split}", out and f"{out}/scores")
 
 
 def _test_report(scores: DataFrame, extra: bool) -> DataFrame:
@@ -194,15 +211,15 @@ def _test_report(scores: DataFrame, extra: bool) -> DataFrame:
 # ---------------------------------------------------------------- experiments
 
 
-def baseline_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_experiment(spark: SparkSession, data_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Balanced logistic regression and random forest on the eight operational features.
 
-    Saves both pipelines, the forest importances and the ROC points below
+    Saves both pipelines, the test scores, the forest importances and the ROC points below
     ``out_dir``; returns test metrics per model at threshold 0.5.
     """
     out = out_dir or work_dir(spark, "baseline_experiment")
     kinds = ("logistic", "forest")
-    scores = _test_scores(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES)
+    scores = _test_scores(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES, out=out)
     pipes = experiment_pipelines(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES)
     for kind, (fm, model) in pipes.items():
         save_pipeline(f"{out}/models/{kind}", fm, model)
@@ -212,7 +229,7 @@ def baseline_experiment(spark: SparkSession, data_dir: str, out_dir: str | None
     return _test_report(scores, extra=False)
 
 
-def weather_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weather_experiment(spark: SparkSession, data_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Logistic, forest (400 trees) and boosted trees on weather and engineered features.
 
     Saves the three pipelines (with imputer and scaler), metrics at 0.35, 0.5
@@ -221,7 +238,7 @@ def weather_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or work_dir(spark, "weather_experiment")
     kinds = ("logistic", "forest", "boosted")
-    scores = _test_scores(spark, data_dir, True, "stratified", kinds, models.FOREST_TREES_WEATHER)
+    scores = _test_scores(spark, data_dir, True, "stratified", kinds, models.FOREST_TREES_WEATHER, out=out)
     pipes = experiment_pipelines(spark, data_dir, True, "stratified", kinds, models.FOREST_TREES_WEATHER)
     for kind, (fm, model) in pipes.items():
         save_pipeline(f"{out}/models/{kind}", fm, model)
@@ -238,7 +255,7 @@ def weather_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _test_report(scores, extra=True)
 
 
-def time_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_split_experiment(spark: SparkSession, data_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Train before 2020-11-01, test after: split sizes and rates, and test metrics per model."""
     kinds = ("logistic", "boosted")
     data = split_flights(spark, data_dir, True, "time")
@@ -248,7 +265,7 @@ def time_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("split") == "train", F.col(feat.LABEL).cast("double"))).alias("train_rate"),
         F.avg(F.when(F.col("split") == "test", F.col(feat.LABEL).cast("double"))).alias("test_rate"),
     ).withColumn("__one", F.lit(1))
-    scores = _test_scores(spark, data_dir, True, "time", kinds, models.FOREST_TREES, data)
+    scores = _test_scores(spark, data_dir, True, "time", kinds, models.FOREST_TREES, data, out_dir)
     report = _test_report(scores, extra=True).drop("n_test").withColumn("__one", F.lit(1))
     joined = report.join(F.broadcast(sizes), on="__one")
     return joined.select(
@@ -257,10 +274,10 @@ def time_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def per_group_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def per_group_experiment(spark: SparkSession, data_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Boosted model, one global best-F1 threshold on test, reports for the 5 busiest origins and airlines."""
     out = out_dir or work_dir(spark, "per_group_experiment")
-    scores = _test_scores(spark, data_dir, True, "stratified", ("boosted",), models.FOREST_TREES)
+    scores = _test_scores(spark, data_dir, True, "stratified", ("boosted",), models.FOREST_TREES, out=out)
     best = metrics.best_f1(metrics.threshold_table(scores, ["model"]), ["model"]).first()
     threshold = float(best["threshold"]) if best is not None else THRESHOLD
     origin = metrics.per_group_report(scores, "Origin", threshold, "Origin=", 5, 200)
@@ -272,6 +289,32 @@ def per_group_experiment(spark: SparkSession, data_dir: str, out_dir: str | None
     ).drop("__block")
 
 
+def airline_models_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One logistic model per airline against a global one, trained before 2020-11-01 and tested after.
+
+    Writes all models, with the statistics that standardise their features,
+    to ``models`` and the shared encoders to ``encoders``. Returns each
+    airline's row counts and the ROC areas of both models on its test rows.
+    """
+    out = out_dir or work_dir(spark, "airline_models_experiment")
+    data = split_flights(spark, data_dir, False, "time")
+    train = F.col("split") == "train"
+    fm = feat.fit_feature_model(data, data.filter(train), weather=False, impute=False, scale=False)
+    fm.save(f"{out}/encoders")
+    cols = fm.feature_columns()
+    own = F.concat(F.lit("airline="), F.col(AIRLINE).cast("string"))
+    both = F.explode(F.array(F.lit("global"), own)).alias("group")
+    rows = _materialize(spark, fm.transform(data).select("split", AIRLINE, feat.LABEL, *cols), "airline_model_rows").select("*", both)
+    write_parquet(group_models.fit_logistic_groups(rows.filter(train), cols, feat.LABEL), f"{out}/models")
+    scored = group_models.score_groups(rows.filter(~train), spark.read.parquet(f"{out}/models"), cols)
+    keys = [AIRLINE, "group"]
+    areas = metrics.roc_auc(metrics.threshold_table(scored, keys, feat.LABEL), keys)
+    is_global = F.col("group") == "global"
+    areas = areas.groupBy(AIRLINE).agg(F.max(F.when(~is_global, F.col("auc"))).alias("auc_own"), F.max(F.when(is_global, F.col("auc"))).alias("auc_global"))
+    sizes = data.groupBy(AIRLINE).agg(F.count_if(train).alias("n_train"), F.count_if(~train).alias("n_test"))
+    return sizes.filter(F.col("n_test") > 0).join(areas, on=AIRLINE, how="left").select(AIRLINE, "n_train", "n_test", "auc_own", "auc_global")
+
+
 # ---------------------------------------------------------------- single models
 
 

@@ -31,8 +31,9 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     """
     if skip_empty and df.isEmpty():
         if exists(df.sparkSession, path):
-            # Without a header an empty result has no part file.
-            df.write.mode("overwrite").option("header", False).csv(path)
+            # A partitioned write opens files only for rows, so this one replaces the earlier parts by none.
+            none = df.limit(0).select(F.lit(0).alias("part"), F.lit(0).alias("value"))
+            none.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").csv(path)
         return False
     plain = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     df.write.mode("overwrite").options(**plain).csv(path)

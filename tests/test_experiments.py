@@ -127,3 +127,12 @@ def test_group_reports_count_the_busiest_groups(spark, data_root, job, key):
     scores = evaluation.logged_scores(spark, folder).filter(F.col("model") == "boosted").filter(F.col(key).isNotNull())
     top = scores.groupBy(key).count().orderBy(F.desc("count"), key).limit(5).filter("count >= 200").collect()
     assert [(r["group"].split("=", 1)[1], r["n"]) for r in rows] == [(r[key], r["count"]) for r in top]
+
+
+def test_airline_models_experiment(spark, small_dir, tmp_path):
+    rows = experiments.airline_models_experiment(spark, small_dir, str(tmp_path)).collect()
+    split = flights.time_split(spark, small_dir).groupBy("split").count().collect()
+    assert sum(r["n_test"] for r in rows) == {r["split"]: r["count"] for r in split}["test"]
+    assert any(r["auc_own"] is not None for r in rows)
+    assert all(0 <= r["auc_global"] <= 1 for r in rows if r["auc_global"] is not None)
+    assert spark.read.parquet(f"{tmp_path}/models").filter("group = 'global'").count() == 1

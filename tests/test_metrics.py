@@ -108,3 +108,9 @@ def test_roc_curve_of_one_class_has_null_rates(spark):
     df = spark.createDataFrame([("m", 1, 0.2), ("m", 1, 0.7)], "model string, label int, score double")
     points = metrics.roc_curve(metrics.threshold_table(df, ["model"]), ["model"]).collect()
     assert points and all(p["fpr"] is None and p["tpr"] is None for p in points)
+
+
+def test_binned_auc_follows_clustered_scores(spark):
+    rows = [("m", int(i >= 200), 0.5 + i * 5e-8) for i in range(400)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    assert metrics.binned_roc_auc(df, ["model"]).first()["auc"] == pytest.approx(1.0, abs=0.005)

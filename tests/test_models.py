@@ -81,3 +81,27 @@ def test_scores_survive_save_and_load(spark, planted):
     a = models.score(m, planted, ["signal", "noise"]).select("score")
     b = models.score(back, planted, ["signal", "noise"]).select("score")
     assert a.exceptAll(b).count() == 0
+
+
+def test_group_models_minimise_their_own_objective(spark):
+    import numpy as np
+
+    from tarmac.operators import group_models
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(3, 2, (300, 2))
+    y = (rng.random(300) < 1 / (1 + np.exp(3 - x[:, 0]))).astype(int)
+    rows = [("ab"[i % 2], int(y[i]), None if i % 7 == 0 else float(x[i, 0]), float(x[i, 1]), None) for i in range(300)]
+    rows += [("one class", 1, 1.0, 2.0, None)] * 3
+    train = spark.createDataFrame(rows, "group string, Delayed int, p double, q double, empty double")
+    fitted = {r["group"]: r for r in group_models.fit_logistic_groups(train, ["p", "q", "empty"]).collect()}
+    assert set(fitted) == {"a", "b"}
+    for group, model in fitted.items():
+        own = [r for r in rows if r[0] == group]
+        label, data = np.array([r[1] for r in own]), np.array([r[2:4] for r in own], dtype=float)
+        data[:, 0] = np.where(np.isnan(data[:, 0]), np.nanmedian(data[:, 0]), data[:, 0])
+        z = np.column_stack([(data - data.mean(0)) / data.std(0), np.zeros(len(own)), np.ones(len(own))])
+        weight = np.where(label == 1, len(own) / (2 * label.sum()), len(own) / (2 * (1 - label).sum()))
+        b = np.array([*model["coefficients"], model["intercept"]])
+        slope = z.T @ (weight * (1 / (1 + np.exp(-z @ b)) - label)) + b * [1, 1, 1, 0]
+        assert np.abs(slope).max() < 1e-5 and b[2] == 0

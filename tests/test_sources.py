@@ -53,3 +53,22 @@ def test_csv_copy_keeps_spaces_and_quotes(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "name string, n int"), str(tmp_path / "out"))
     back = spark.read.options(header=True, escape='"').schema("name string, n int").csv(str(tmp_path / "out")).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
+    # Made-up rows with a line break, a comma and quotes inside fields.
+    rows = [("Two\nlines", 1), ('a "b", c', 2), (None, 3)]
+    csv_source.write_headed_csv(spark.createDataFrame(rows, "city string, n int"), str(tmp_path / "in"))
+    files = csv_source.list_files(spark, str(tmp_path / "in"))
+    schema = StructType([StructField("n", IntegerType()), StructField("city", StringType())])
+    back = csv_source.read_csv_by_header(spark, files, schema, line_breaks=True).collect()
+    assert sorted((r["n"], r["city"]) for r in back) == sorted((n, city) for city, n in rows)
+
+
+def test_empty_report_replaces_an_earlier_one(spark, tmp_path):
+    from tarmac.sources.files import write_csv
+
+    rows, out = spark.createDataFrame([("a", 1)], "name string, n int"), tmp_path / "report"
+    assert not write_csv(rows.limit(0), str(out), skip_empty=True) and not out.exists()
+    assert write_csv(rows, str(out), skip_empty=True) and list(out.glob("*.csv"))
+    assert not write_csv(rows.limit(0), str(out), skip_empty=True) and not list(out.glob("*.csv"))
