@@ -136,3 +136,20 @@ def test_airline_models_experiment(spark, small_dir, tmp_path):
     assert any(r["auc_own"] is not None for r in rows)
     assert all(0 <= r["auc_global"] <= 1 for r in rows if r["auc_global"] is not None)
     assert spark.read.parquet(f"{tmp_path}/models").filter("group = 'global'").count() == 1
+
+
+def test_all_stages_run_from_what_earlier_ones_published(spark, small_dir, n_rows, tmp_path):
+    from tarmac.plans import stages
+    from tarmac.sources.csv import list_files, write_headed_csv
+
+    raw = flights.raw_flights(spark, small_dir)
+    write_headed_csv(raw, f"{tmp_path}/in")
+    files = list_files(spark, f"{tmp_path}/in")
+    rows = stages.run_all_stages(spark, files, raw.schema, small_dir, f"{tmp_path}/out").orderBy("step").collect()
+    assert [r["step"] for r in rows] == list(range(1, 8))
+    done = {r["stage"]: (r["rows_in"], r["rows_out"]) for r in rows}
+    assert done["clean"] == (raw.count(), n_rows) and done["merge"] == (n_rows, n_rows)
+    assert done["baseline"] == done["weather_models"] == done["per_group"] == (n_rows, -(-n_rows // 5))
+    # Neither the flight files nor the raw tables are there for the stages after the weather.
+    again = stages.run_all_stages(spark, [], raw.schema, "/nowhere", f"{tmp_path}/out", start="per_group")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
