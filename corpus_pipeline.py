@@ -25,8 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    """One document of each group with equal texts.
+
+    A row that repeats another in every column goes as well. Rows that only
+    share their id stay or go together.
+    """
+    groups = exact_duplicates(docs)
+    shared = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    kept = keep_ids(docs, groups.where("kept").select("doc_id"))
+    is_shared = kept["doc_id"].eqNullSafe(shared["shared_id"])
+    return kept.join(shared, is_shared, "left_anti").unionByName(kept.join(shared, is_shared, "left_semi").dropDuplicates())
 
 
 def drop_near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -160,10 +161,19 @@ def test_bins_are_completed():
 
 def test_word_by_word_tokens_equal_whole_texts():
     encoder = Encoder(read_vocabulary())
-    for text in ("It's  a\n\n b \n c", " lead", "a  b", "x\t y z", "", " ", "tail ", "né 12's <|endoftext|> end", "a\n b", "a b\n\nc d"):
+    for text in ("It's  a\n\n b \n c", " lead", "a  b", "x\t y z", "", " ", "tail ", "né 12's end", "a\n b", "a b\n\nc d"):
         assert encoder.ids(text) == encoder.encode(text), repr(text)
 
 
+def test_token_ids_equal_the_vocabulary_file_s_own_tokenizer():
+    from tokenizers import Tokenizer
+
+    encoder = Encoder(read_vocabulary())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("", "a<|endoftext|>b", "x <|endoftext|>  y", "<|endoftext|>", "né  12's\n end", "\u3000a\x85 b"):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     key = "AKIA" + "Q7" * 8
