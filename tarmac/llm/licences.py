@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.licence_texts import COMMON, OTHER, TEMPLATES
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: Comment marks made of letters; WORD passes over all others.
+MARK = re.compile(r"\s*(?:rem|dnl)\b")
 UNKNOWN = "unknown"
 
 
@@ -29,6 +33,9 @@ class LicenceClassifier:
         self.templates = [[ngrams(WORD.findall(text.lower())) for text in texts] for texts in TEMPLATES.values()]
         self.rows = {gram: i for i, gram in enumerate(sorted(set().union(*(grams for family in self.templates for grams in family))))}
         self.signals = {gram for gram in self.rows if " " not in gram}
+        #: Per template: words it has, and its n-grams.
+        self.wordings = [(len(WORD.findall(text)), ngrams(WORD.findall(text.lower()))) for texts in TEMPLATES.values() for text in texts]
+        self.holders = {gram: [i for i, (_, grams) in enumerate(self.wordings) if gram in grams] for gram in self.rows}
         self.weights = np.zeros((len(self.rows) + 1, len(self.families)))
         self.temperature = 1.0
 
@@ -82,17 +89,81 @@ class LicenceClassifier:
         grams = ngrams(words)
         return max(len(template & grams) / len(template) for template in self.templates[family])
 
-    def paragraph(self, text: str, least: float = 0.5, overlap: float = 0.5) -> tuple[str, float] | None:
-        """Family and chance of the licence a paragraph states, if any."""
-        words = WORD.findall(text.lower())
-        if self.signals.isdisjoint(words):
-            return None  # no n-gram has a weight, so the class is unknown
+    def classify(self, words: list[str], least: float = 0.5, overlap: float = 0.5) -> tuple[str, float] | None:
+        """Family and chance of the licence that words state, if any."""
         chance = chances(self.logits([self.features(words)]) / self.temperature)[0]
         best = int(np.argmax(chance))
         if self.families[best] == UNKNOWN or chance[best] < least or self.covered(best, words) < overlap:
             return None
         return self.families[best], float(chance[best])
 
+    def stretches(self, words: list[str], overlap: float = 0.5) -> list[tuple[int, int, int]]:
+        """Start, end and template of word runs that hold ``overlap`` of a template, the fullest first.
+
+        A run has room for a quarter more words than the template.
+        """
+        hits: dict[int, dict[tuple[int, int], str]] = defaultdict(dict)
+        for at in (i for i, word in enumerate(words) if word in self.signals):
+            for n in (1, 2, 3):
+                for start in range(max(0, at - n + 1), min(at, len(words) - n) + 1):
+                    gram = " ".join(words[start : start + n])
+                    for template in self.holders.get(gram, ()):
+                        hits[template][start, start + n] = gram
+        found = []
+        for template, places in hits.items():
+            length, grams = self.wordings[template]
+            if len(places) < overlap * len(grams):
+                continue
+            ordered = sorted(places.items())
+            for i, ((start, _), _) in enumerate(ordered):
+                if i and ordered[i - 1][0][0] == start:
+                    continue
+                held, end, last = set(), start, start + length + length // 4
+                for j in range(i, len(ordered)):
+                    (first, after), gram = ordered[j]
+                    if first >= last:
+                        break
+                    if after <= last and gram not in held:
+                        held.add(gram)
+                        end = max(end, after)
+                if len(held) >= overlap * len(grams):
+                    found.append((-len(held) / len(grams), end - start, start, end, template))
+        return [stretch[2:] for stretch in sorted(found)]
+
+    def notices(self, text: str) -> list[tuple[int, str, float]]:
+        """First line, family and chance of each notice of a text.
+
+        Lines up to one without words are read as one paragraph, so a notice
+        may be wrapped anywhere. Where possible notices overlap, the one that
+        holds most of a template decides. Other wording of the same licence on
+        the same or the next line belongs to the notice before it.
+        """
+        lines = [WORD.findall(MARK.sub("", line, count=1)) for line in text.lower().split("\n")]
+        notices = []
+        for filled, block in groupby(enumerate(lines), key=lambda line: bool(line[1])):
+            if not filled:
+                continue
+            placed = [(word, i) for i, line in block for word in line]
+            words = [word for word, _ in placed]
+            if self.signals.isdisjoint(words):
+                continue  # no n-gram has a weight, so the class is unknown
+            taken, hits = bytearray(len(words)), []
+            for start, end, template in self.stretches(words):
+                if not any(taken[start:end]):
+                    taken[start:end] = b"\1" * (end - start)
+                    if hit := self.classify(words[start:end]):
+                        hits.append((start, placed[start][1], placed[end - 1][1], template, *hit))
+            near, seen = None, set()
+            for _, first, last, template, family, chance in sorted(hits):
+                if near and near[0] == family and first <= near[1] + 1 and template not in seen:
+                    notices[-1] = (*notices[-1][:2], min(notices[-1][2], chance))
+                else:
+                    notices.append((first, family, chance))
+                    seen = set()
+                near = family, last
+                seen.add(template)
+        return notices
+
 
 def chances(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -102,9 +173,10 @@ def chances(logits: np.ndarray) -> np.ndarray:
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the licences that documents state.
 
-    Every paragraph (line) of the whole text is classified by its word
-    n-grams into a licence family or unknown; a prediction counts only if the
-    paragraph also holds half of one of the family's templates or more.
+    Every paragraph (lines up to a blank one, comment marks aside) of the
+    whole text is searched for wording that holds half of a template or more.
+    Its word n-grams then classify it into a licence family or unknown; a
+    prediction counts only if half of one of that family's templates is held.
 
     Returns one row per input row: ``doc_id``, ``licences`` (distinct
     families in order, joined by commas; empty if none), ``n_notices``,
@@ -117,7 +189,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for frame in frames:
             rows = []
             for doc, text in zip(frame["id"], frame["text"]):
-                found = [(i, *hit) for i, line in enumerate(text.split("\n")) if (hit := classifier.paragraph(line))]
+                found = classifier.notices(text)
                 rows.append((doc, ",".join(sorted({f[1] for f in found})), len(found), found[0][0] if found else None, min((f[2] for f in found), default=None)))
             yield pd.DataFrame(rows, columns=["doc_id", "licences", "n_notices", "first_line", "confidence"]).astype({"first_line": "Int64", "confidence": "float64"})
 

@@ -49,3 +49,42 @@ def test_licences(spark):
     assert (found[1]["licences"], found[1]["first_line"]) == ("MIT", 1)
     assert (found[2]["licences"], found[4]["n_notices"]) == ("", 0)
     assert (found[3]["licences"], found[3]["n_notices"]) == ("Apache-2.0,CC-BY-NC", 2)
+
+
+#: Usual notices as source files wrap them, with the family and first line of each.
+WRAPPED = [
+    ("BSD", 1, """/*-
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ */"""),
+    ("LGPL", 2, """# frob - turns knobs
+#
+# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""),
+    ("Apache-2.0", 0, """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at"""),
+    ("Apache-2.0", 1, """Some prose.
+Licensed under the Apache
+License, Version
+2.0"""),
+    ("GPL", 0, """dnl This program is free software: you can redistribute it and/or modify
+dnl it under the terms of the GNU General Public License as published by
+dnl the Free Software Foundation, either version 3 of the License, or
+dnl (at your option) any later version."""),
+    ("AGPL", 0, """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as
+published by the Free Software Foundation."""),
+    ("MIT", 0, """Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction"""),
+]
+
+
+def test_wrapped_licences(spark):
+    rows = [(i, text) for i, (_, _, text) in enumerate(WRAPPED)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["licences"], r["first_line"], r["n_notices"]) for r in found] == [(family, line, 1) for family, line, _ in WRAPPED]
