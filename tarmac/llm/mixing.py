@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import deque
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from tarmac.llm.store import stored
 #: Distinct combinations of sources that documents may belong to.
 MAX_PATTERNS = 20_000
 
+#: Seeded draws of documents lie from 0 up to here.
+DRAWS = 1 << 62
+
 
 def share_out(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
     """Split ``total`` by weight; no share exceeds ``most`` times its size, and the excess is shared again."""
@@ -81,7 +85,54 @@ def _fill(frame: pd.DataFrame) -> pd.DataFrame:
     for size in frame["size"]:
         taken.append(size <= left)
         left -= size * taken[-1]
-    return frame.assign(more=pd.array(taken, dtype="int32"))[["row", "more"]]
+    return frame.loc[taken, ["pattern", "row", "size"]]
+
+
+def take_fitting(sized: DataFrame, rooms: dict[str, int]) -> tuple[dict[str, list[tuple[int, int, int]]], list[DataFrame]]:
+    """In seeded order, take each document that still fits the room of its pattern.
+
+    Each round sums the documents that fit by ranges of their draws, takes the
+    ranges before the one where room runs out, and goes through that one
+    document by document. What room is left goes on to the draws after it,
+    until no document fits.
+
+    Returns, per pattern, spans (first draw, end, largest size) whose documents
+    are taken, and tables of the ``row`` of single ones.
+    """
+    spark = sized.sparkSession
+    spans: dict[str, list[tuple[int, int, int]]] = {pattern: [] for pattern in rooms}
+    singles = []
+    open_at = {pattern: (0, room) for pattern, room in rooms.items() if room > 0}
+    while open_at:
+        state = spark.createDataFrame([(p, *x) for p, x in open_at.items()], "pattern string, after long, room long")
+        fitting = sized.join(F.broadcast(state), "pattern").where("size > 0 and size <= room and draw >= after")
+        widths = {}
+        for pattern, n in fitting.groupBy("pattern").count().collect():
+            # About as many ranges as documents in each, so neither grows with the whole.
+            widths[pattern] = -(-(DRAWS - open_at[pattern][0]) // math.ceil(n / max(256, math.isqrt(n))))
+        if not widths:
+            break
+        ranges = spark.createDataFrame(list(widths.items()), "pattern string, width long")
+        sums = fitting.join(F.broadcast(ranges), "pattern").groupBy("pattern", "room", F.expr("(draw - after) div width").alias("range")).agg(F.sum("size").alias("range_size"))
+        before = F.expr("sum(range_size) over (partition by pattern order by range) - range_size")
+        over = sums.withColumn("before", before).where("before + range_size > room")
+        cuts = {p: (cut["range"], cut["before"]) for p, cut in over.groupBy("pattern").agg(F.min(F.struct("range", "before"))).collect()}
+        ends = []
+        for pattern, width in widths.items():
+            after, room = open_at[pattern]
+            at, used = cuts.get(pattern, (None, 0))
+            end = DRAWS if at is None else after + at * width
+            spans[pattern].append((after, end, room))
+            if at is not None:
+                ends.append((pattern, end, min(end + width, DRAWS), room - used))
+        open_at = {}
+        if ends:
+            state = spark.createDataFrame(ends, "pattern string, first long, end long, room long")
+            at_cut = sized.join(F.broadcast(state), "pattern").where("size > 0 and size <= room and draw >= first and draw < end")
+            singles.append(stored(at_cut.select("pattern", "row", "draw", "size", "room").groupBy("pattern").applyInPandas(_fill, "pattern string, row long, size long"), "mix_singles"))
+            used = dict(singles[-1].groupBy("pattern").agg(F.sum("size")).collect())
+            open_at = {p: (end, left) for p, _, end, room in ends if (left := room - used.get(p, 0)) > 0 and end < DRAWS}
+    return spans, [single.select("row") for single in singles]
 
 
 def mix_sources(
@@ -102,7 +153,7 @@ def mix_sources(
     words of the table; a source's target stops at ``max_copies`` times its
     size. Documents are summed by membership pattern, a minimum-cost flow
     routes each pattern's words to source targets, and a seeded hash of the
-    id then selects whole documents.
+    id then selects whole documents, until no other fits.
 
     Returns one row per input row: ``doc_id``, ``size`` (words; null text:
     0), ``source_size`` and ``target`` (of its sources together), ``copies``
@@ -121,7 +172,7 @@ def mix_sources(
             F.monotonically_increasing_id().alias("row"),
             F.to_json(names).alias("pattern"),
             F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "id").alias("draw"),
+            (F.shiftright(F.xxhash64(F.lit(seed), "id"), 2) + F.lit(DRAWS // 2)).alias("draw"),
         ),
         "document_sizes",
     )
@@ -137,40 +188,26 @@ def mix_sources(
             sizes[s] += p["size"]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(order))], total_share * sum(p["size"] for p in patterns), max_copies)
     flows = route_tokens([p["size"] for p in patterns], members, [round(t) for t in targets], max_copies)
+    spans, singles = take_fitting(sized, {p["pattern"]: int(flow % p["size"]) for p, flow in zip(patterns, flows) if p["size"]})
     plan = docs.sparkSession.createDataFrame(
         [
             (
                 p["pattern"],
                 int(flow // p["size"]) if p["size"] else 0,
-                int(flow % p["size"]) if p["size"] else 0,
-                # About as many buckets as documents in each, so neither grows with the whole.
-                math.ceil(p["n"] / max(256, math.isqrt(p["n"]))),
+                spans.get(p["pattern"], []),
                 sum(sizes[s] for s in group),
                 float(sum(targets[s] for s in group)),
             )
             for p, group, flow in zip(patterns, members, flows)
         ],
-        "pattern string, whole int, rest long, buckets int, source_size long, target double",
+        "pattern string, whole int, spans array<struct<first: long, end: long, most: long>>, source_size long, target double",
     )
     # One row per pattern, MAX_PATTERNS at most.
-    drawn = sized.join(F.broadcast(plan), "pattern").withColumn("bucket", F.pmod("draw", "buckets"))
-    sums = drawn.groupBy("pattern", "bucket", "rest").agg(F.sum("size").alias("bucket_size"))
-    before = F.expr("sum(bucket_size) over (partition by pattern order by bucket) - bucket_size")
-    cuts = stored(
-        sums.withColumn("before", before).select(
-            "pattern",
-            "bucket",
-            F.greatest(F.lit(0), F.col("rest") - F.col("before")).alias("room"),
-            (F.col("before") + F.col("bucket_size") <= F.col("rest")).alias("all_in"),
-        ),
-        "mix_cuts",
-    )
-    placed = drawn.join(cuts, ["pattern", "bucket"])
-    at_cut = placed.where(~F.col("all_in") & (F.col("room") > 0)).select("pattern", "row", "draw", "size", "room")
-    extra = at_cut.groupBy("pattern").applyInPandas(_fill, "row long, more int")
-    copies = F.col("whole") + F.when(F.col("all_in"), 1).otherwise(F.coalesce("more", F.lit(0)))
+    placed = sized.join(F.broadcast(plan), "pattern")
+    single = reduce(DataFrame.unionByName, singles, sized.select("row").limit(0)).withColumn("single", F.lit(True))
+    more = F.expr("single is not null or exists(spans, s -> draw >= s.first and draw < s.end and size <= s.most)").cast("int")
     return (
-        placed.join(extra, "row", "left")
-        .withColumn("copies", F.when(F.col("size") == 0, F.lit(1)).otherwise(F.least(copies, F.lit(max_copies))).cast("int"))
+        placed.join(single, "row", "left")
+        .withColumn("copies", F.when(F.col("size") == 0, F.lit(1)).otherwise(F.least(F.col("whole") + more, F.lit(max_copies))).cast("int"))
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
     )

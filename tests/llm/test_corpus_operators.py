@@ -128,6 +128,16 @@ def test_mix_meets_targets(spark, texts):
         assert abs(taken[name] - r["target"]) <= max(3, 0.05 * r["target"])
 
 
+def test_mix_fills_up_after_a_document_that_does_not_fit(spark):
+    rows = [(1000 * s + i, "a b c d" if i else "a " * 4000, f"s{s}") for s in range(6) for i in range(1000)]
+    found = mix_sources(documents(spark, rows), [1], 0.45).collect()
+    taken = Counter()
+    for r in found:
+        taken[r["doc_id"] // 1000] += r["taken"]
+    # A source holds 7,996 words, half of them in one document.
+    assert all(0 <= 0.45 * 7996 - taken[s] < 4.5 for s in range(6)), taken
+
+
 def test_mix_takes_lists_of_sources(spark):
     docs = spark.createDataFrame([(i, "a b c d", ["x", "y"] if i % 2 else ["x"]) for i in range(40)], "doc_id long, text string, source array<string>")
     rows = mix_sources(docs, [1, 1], 1.0).collect()
