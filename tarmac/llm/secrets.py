@@ -101,7 +101,7 @@ def scan_secrets(
     candidates = scanned.withColumn("opaque", outside).select("row", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
     hashed = candidates.withColumn("hash", F.sha2(F.col("span.secret"), 256))
     # Distinct holders first, so a secret copied everywhere arrives as few rows.
-    holders = hashed.groupBy("hash", "owner").agg(F.approx_count_distinct("repository", 0.02).alias("repositories"))
+    holders = hashed.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
     counted = stored(holders.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret_holders")
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (

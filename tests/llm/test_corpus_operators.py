@@ -203,6 +203,13 @@ def test_secret_spans(spark):
     assert found[10]["spans"] == "" and found[10]["n_copied"] == 1
 
 
+def test_secret_in_just_too_many_repositories(spark):
+    # All credentials here are made up for the test.
+    rows = [(100 * i + j, f"AKIA{i:016d}", "a") for i in range(200) for j in range(20 + i % 2)]
+    found = scan_secrets(documents(spark, rows)).collect()
+    assert {r["doc_id"] // 100 for r in found if r["n_live"]} == set(range(0, 200, 2))
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=16)
