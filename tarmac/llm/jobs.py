@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm.exact_dedup import exact_duplicates
+from tarmac.llm.filter_audit import audit_filters
+from tarmac.llm.importance import importance_draw
 from tarmac.llm.licences import scan_licences
 from tarmac.llm.main_text import main_text
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.packing import pack_documents
+from tarmac.llm.quality import quality
 from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.simhash_dedup import simhash_groups
 from tarmac.llm.store import table
@@ -69,3 +72,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licences_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state."""
     return scan_licences(table(spark, data_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order they can run in."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance_draw(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones outside the held-out fold."""
+    return quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
