@@ -2,10 +2,9 @@
 
 The weather dimension is small (airports x days) next to the flights, so it
 is joined with a size-checked broadcast and the flights are never shuffled
-for it. Medians are exact ``percentile`` aggregates, which keep one counter
-per distinct value and combine partially inside each task; weather readings
-have few distinct values per month, so memory stays small even for a hot
-airport.
+for it. Weather depends only on airport and day, so the medians that fill its
+gaps come from the daily readings, each weighted by its number of flights: the
+flights are counted once and no median ever runs over them.
 """
 
 from __future__ import annotations
@@ -303,19 +302,22 @@ def fit_fill_values(
     cols: Sequence[str],
     by: str = "Month",
     scope: Sequence[str] = (),
+    weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fill values of the two-round median fill: per (scope, by) group, then per scope.
 
     The second round is the median of each column after the first fill, so
-    it is computed over the partly filled rows. Both results are stored once,
-    as small tables (groups x columns) that :func:`apply_fill_values` joins back.
+    it is computed over the partly filled rows. With ``weight`` a row stands for
+    that many equal ones. Both results are stored once, as small tables (groups x
+    columns) that :func:`apply_fill_values` joins back.
     """
+    times = F.col(weight) if weight else F.lit(1)
     cols = [c for c in cols if c in df.columns]
     scope = list(scope)
     ensure_checkpointing(df.sparkSession)
-    first = df.groupBy(*scope, by).agg(*[F.median(c).alias(f"__m1_{c}") for c in cols]).checkpoint()
+    first = df.groupBy(*scope, by).agg(*[F.percentile(c, 0.5, times).alias(f"__m1_{c}") for c in cols]).checkpoint()
     filled = _apply_round(df, first, cols, [*scope, by], "__m1_")
-    second = filled.groupBy(*scope).agg(*[F.median(c).alias(f"__m2_{c}") for c in cols]).checkpoint()
+    second = filled.groupBy(*scope).agg(*[F.percentile(c, 0.5, times).alias(f"__m2_{c}") for c in cols]).checkpoint()
     return first, second
 
 
@@ -363,6 +365,37 @@ def fill_group_median(
     return apply_fill_values(df, fit_fill_values(df, cols, by, scope), cols, by, scope)
 
 
+def flight_weather_days(flights: DataFrame, daily: DataFrame, keys: Sequence[str], date_col: str = "FlightDate") -> DataFrame:
+    """The weather that flights meet, once per day and airport with the number of flights ``n``.
+
+    One pass counts both ends of every flight; ``at_dest`` tells them apart. A
+    day without weather stays, with null measures.
+    """
+    ends = F.explode(F.array(*[F.struct(F.lit(dest).alias("at_dest"), F.col(code).alias("code")) for dest, code in ((False, "Origin"), (True, "Dest"))]))
+    counts = flights.select(*keys, F.col(date_col).alias("date"), ends.alias("end")).groupBy(*keys, "date", "end").agg(F.count("*").alias("n"))
+    days = counts.select(*keys, "date", "end.at_dest", "end.code", "n")
+    readings = daily.select("date", F.col("Origin").alias("code"), *MEASURES)
+    return days.join(readings, on=["date", "code"], how="left").select(*keys, "at_dest", "n", *MEASURES)
+
+
+def fit_weather_fill(
+    flights: DataFrame, daily: DataFrame, by: str = "Month", scope: Sequence[str] = (), date_col: str = "FlightDate"
+) -> tuple[DataFrame, DataFrame]:
+    """Fill values for all merged weather columns, equal to :func:`fit_fill_values` over the joined flights."""
+    ensure_checkpointing(flights.sparkSession)
+    days = flight_weather_days(flights, daily, [*scope, by], date_col).checkpoint()
+    rounds = []
+    for values, prefix, keys in zip(fit_fill_values(days, MEASURES, by, [*scope, "at_dest"], "n"), ("__m1_", "__m2_"), ([*scope, by], [*scope])):
+        # Each end has a row of its own; its values become columns beside the other end's.
+        sides = [
+            F.max(F.when(F.col("at_dest") == dest, F.col(prefix + m))).alias(f"{prefix}{DEST_PREFIX if dest else ''}{m}")
+            for dest in (False, True)
+            for m in MEASURES
+        ]
+        rounds.append(values.groupBy(*keys).agg(*sides))
+    return rounds[0], rounds[1]
+
+
 def merge_weather(
     flights: DataFrame,
     daily: DataFrame,
@@ -370,10 +403,12 @@ def merge_weather(
     date_col: str = "FlightDate",
 ) -> DataFrame:
     """Weather at both ends of every flight, gaps filled by month then overall (within ``scope``)."""
-    joined = join_weather(flights, daily, date_col)
     if scope:
-        joined = joined.filter(F.col(scope[0]).isNotNull())
-    return fill_group_median(joined, WEATHER_COLUMNS, by="Month", scope=scope)
+        flights = flights.filter(F.col(scope[0]).isNotNull())
+    ensure_checkpointing(flights.sparkSession)
+    daily = daily.checkpoint()
+    values = fit_weather_fill(flights, daily, "Month", scope, date_col)
+    return apply_fill_values(join_weather(flights, daily, date_col), values, WEATHER_COLUMNS, "Month", scope)
 
 
 def prefix_columns(daily: DataFrame, prefix: str = DEST_PREFIX, keys=("date", "Origin")) -> DataFrame:

@@ -113,3 +113,33 @@ def test_station_names_the_airport_when_origin_is_absent(spark):
     assert weather.harmonize_columns(feed).first()["Origin"] == "AAA"
     both = feed.withColumn("Origin", F.lit(None).cast("string"))
     assert weather.harmonize_columns(both).first()["Origin"] is None
+
+
+def test_fill_values_from_flight_counts_equal_those_over_joined_flights(spark):
+    rng = random.Random(6)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    flights = [(rng.choice(days), rng.choice(["A", "A", "B", "C", None]), rng.choice("ABCD"), rng.choice([1, 2, 3, None])) for _ in range(900)]
+    flights = spark.createDataFrame(flights, "FlightDate date, Origin string, Dest string, Month int")
+    reading = lambda: [rng.choice([None, float(rng.randrange(20))]) for _ in weather.MEASURES[:-1]]
+    columns = "date date, Origin string, " + ", ".join(f"{m} float" for m in weather.MEASURES)
+    daily = spark.createDataFrame([(d, code, *reading(), None) for d in days for code in "ABD" if rng.random() < 0.7], columns)
+    joined = weather.join_weather(flights, daily)
+    for scope in ((), ("Origin",)):
+        want = weather.fit_fill_values(joined, weather.WEATHER_COLUMNS, "Month", scope)
+        found = weather.fit_weather_fill(flights, daily, "Month", scope)
+        for a, b in zip(want, found):
+            assert sorted(map(str, a.select(*b.columns).collect())) == sorted(map(str, b.collect()))
+            assert set(a.columns) == set(b.columns)
+
+
+def test_no_median_runs_over_joined_flights(spark, monkeypatch):
+    seen, percentile = [], F.percentile
+    monkeypatch.setattr(F, "percentile", lambda col, share, times: seen.append(times) or percentile(col, share, times))
+    flights = spark.createDataFrame([(dt.date(2020, 1, 1), "A", "B", 1)] * 50, "FlightDate date, Origin string, Dest string, Month int")
+    daily = spark.createDataFrame([(dt.date(2020, 1, 1), "A", 5.0)], "date date, Origin string, tavg float")
+    daily = daily.select("*", *[F.lit(None).cast("float").alias(m) for m in weather.MEASURES[1:]])
+    out = weather.merge_weather(flights, daily)
+    assert seen and all("n" in str(times) for times in seen)
+    assert "percentile" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert weather.flight_weather_days(flights, daily, ["Month"]).count() == 2
+    assert out.filter("tavg = 5 and dest_tavg is null").count() == 50
