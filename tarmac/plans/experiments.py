@@ -20,13 +20,13 @@ from tarmac.operators.cleaning import AIRLINE, airline_dictionary
 from tarmac.plans.flights import TIME_CUTOFF, cleaned_flights, cleaned_text_flights
 from tarmac.plans.weather import merged_flights
 from tarmac.session import checkpoint_root, work_dir
-from tarmac.sources.files import exists, write_csv, write_parquet
+from tarmac.sources.files import write_csv, write_parquet
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 THRESHOLD = 0.5
 CUTS = (("fixed_0.35", 0.35), ("fixed_0.5", 0.5))
-PIPELINE_VERSION = "3"
+PIPELINE_VERSION = "5"
 BASELINE_TABLES = ("flight_records",)
 WEATHER_TABLES = BASELINE_TABLES + ("airports", "weather_stations", "weather_observations")
 OUTPUT_KEYS = ("FlightDate", "Origin", "Dest")
@@ -98,6 +98,12 @@ def split_flights(spark: SparkSession, data_dir: Source, weather: bool, split: s
     return _materialize(spark, split_df, f"split_{'weather' if weather else 'baseline'}_{split}")
 
 
+def _on_all_cores(df: DataFrame) -> DataFrame:
+    """Rows in at least one partition per core; model training passes over them again and again."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _weighted(train: DataFrame) -> DataFrame:
     return feat.with_class_weight(train, feat.class_weights(train))
 
@@ -110,11 +116,12 @@ def _fit_pipeline(spark, data, weather: bool, kinds: tuple[str, ...], forest_tre
     fm = feat.fit_feature_model(data, train, weather=weather, impute=True, scale=False)
     cols = fm.feature_columns()
     fitted = {}
-    prepared = _materialize(spark, fm.transform(train, train=True), "prepared_train")
+    prepared = _on_all_cores(_materialize(spark, fm.transform(train, train=True), "prepared_train"))
     if "logistic" in kinds:
         stats = feat.fit_scaler(prepared.select(*cols), cols).collect()
         fm_lr = dataclasses.replace(fm, scaler={r["feature"][2:]: (r["mean"], r["scale"]) for r in stats})
-        lr_train = _weighted(fm_lr.transform(train, train=True))
+        scaled = [((F.col(c) - F.lit(fm_lr.scaler[c[2:]][0])) / F.lit(fm_lr.scaler[c[2:]][1])).alias(c) for c in cols]
+        lr_train = _weighted(prepared.select(feat.LABEL, *scaled))
         fitted["logistic"] = (fm_lr, models.fit_logistic(lr_train, cols))
     if "forest" in kinds:
         fitted["forest"] = (fm, models.fit_random_forest(_weighted(prepared), cols, trees=forest_trees))
@@ -129,6 +136,12 @@ def save_pipeline(path: str, fm: feat.FeatureModel, model) -> None:
     models.save_model(model, f"{path}/model")
 
 
+def save_pipelines(pipelines: dict, out: str) -> None:
+    """Publish an experiment's models below ``out``; without a folder of their own they lie where they were first saved."""
+    for kind, (fm, model) in pipelines.items():
+        save_pipeline(f"{out}/models/{kind}", fm, model)
+
+
 def load_pipeline(spark: SparkSession, path: str, kind: str):
     return feat.FeatureModel.load(spark, f"{path}/features"), models.load_model(kind, f"{path}/model")
 
@@ -162,7 +175,7 @@ def experiment_pipelines(
     """
     root = _registry(spark, data_dir, weather, split)
     paths = {kind: f"{root}/{_saved_name(kind, forest_trees)}" for kind in kinds}
-    missing = tuple(kind for kind in kinds if not exists(spark, f"{paths[kind]}/model/metadata"))
+    missing = tuple(kind for kind in kinds if not models.is_saved(spark, f"{paths[kind]}/model"))
     if missing:
         if data is None:
             data = split_flights(spark, data_dir, weather, split)
@@ -215,14 +228,14 @@ def baseline_experiment(spark: SparkSession, data_dir: Source, out_dir: str | No
     """Balanced logistic regression and random forest on the eight operational features.
 
     Saves both pipelines, the test scores, the forest importances and the ROC points below
-    ``out_dir``; returns test metrics per model at threshold 0.5.
+    ``out_dir``, by default a new folder; returns test metrics per model at threshold 0.5.
     """
     out = out_dir or work_dir(spark, "baseline_experiment")
     kinds = ("logistic", "forest")
     scores = _test_scores(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES, out=out)
     pipes = experiment_pipelines(spark, data_dir, False, "stratified", kinds, models.FOREST_TREES)
-    for kind, (fm, model) in pipes.items():
-        save_pipeline(f"{out}/models/{kind}", fm, model)
+    if out_dir:
+        save_pipelines(pipes, out)
     fm, forest = pipes["forest"]
     write_parquet(models.feature_importances(spark, forest, fm.features), f"{out}/feature_importance")
     write_parquet(metrics.roc_curve(metrics.threshold_table(scores, ["model"]), ["model"]), f"{out}/roc_curve")
@@ -240,8 +253,8 @@ def weather_experiment(spark: SparkSession, data_dir: Source, out_dir: str | Non
     kinds = ("logistic", "forest", "boosted")
     scores = _test_scores(spark, data_dir, True, "stratified", kinds, models.FOREST_TREES_WEATHER, out=out)
     pipes = experiment_pipelines(spark, data_dir, True, "stratified", kinds, models.FOREST_TREES_WEATHER)
-    for kind, (fm, model) in pipes.items():
-        save_pipeline(f"{out}/models/{kind}", fm, model)
+    if out_dir:
+        save_pipelines(pipes, out)
     tt = metrics.threshold_table(scores, ["model"])
     best = metrics.best_f1(tt, ["model"])
     cut_structs = [F.struct(F.lit(n).alias("cut"), F.lit(v).alias("threshold")) for n, v in CUTS]

@@ -65,7 +65,7 @@ def test_boosted_trees_recover_a_planted_signal(spark, planted):
 
 
 def test_forest_importances_sum_to_one_and_favour_the_signal(spark, planted):
-    m = models.fit_random_forest(planted.withColumn("weight", F.lit(1.0)), ["signal", "noise"], trees=10, max_depth=5)
+    m = models.fit_random_forest(planted.withColumn("weight", F.lit(1.0)), ["signal", "noise"], trees=10)
     imp = models.feature_importances(spark, m, ["signal", "noise"]).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
     assert imp[-1]["feature"] == "signal"
