@@ -23,7 +23,8 @@ from tarmac.functions.parsing import is_weekend, route_key
 from tarmac.operators.cleaning import AIRLINE, apply_dictionary, code_dictionary
 from tarmac.operators.joins import lookup_with_default, sized_broadcast
 from tarmac.operators.weather import DEST_PREFIX, MEASURES
-from tarmac.session import ensure_checkpointing
+from tarmac.session import ensure_checkpointing, work_dir
+from tarmac.sources.files import write_parquet
 
 LABEL = "Delayed"
 CODED = (AIRLINE, "Origin", "Dest")
@@ -177,20 +178,24 @@ class FeatureModel:
             out = out.drop("__o", "__d")
         if "__fold" in out.columns:
             out = self._out_of_fold(out).drop("__fold")
-        casts = {}
+        out = self.finish(out.withColumns({f"f_{c}": F.col(c).cast("double") for c in self.features}))
+        for c in ("Origin", "Dest"):
+            if f"__raw_{c}" in out.columns:
+                out = out.withColumn(c, F.col(f"__raw_{c}")).drop(f"__raw_{c}")
+        return out
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Fill the gaps of feature columns with the medians, then scale them, as far as either is fitted."""
+        done = {}
         for c in self.features:
-            value = F.col(c).cast("double")
+            value = F.col(f"f_{c}")
             if c in self.medians:
                 value = F.coalesce(value, F.lit(float(self.medians[c])))
             if c in self.scaler:
                 mean, scale = self.scaler[c]
                 value = (value - F.lit(mean)) / F.lit(scale)
-            casts[c] = value
-        out = out.withColumns({f"f_{c}": v for c, v in casts.items()})
-        for c in ("Origin", "Dest"):
-            if f"__raw_{c}" in out.columns:
-                out = out.withColumn(c, F.col(f"__raw_{c}")).drop(f"__raw_{c}")
-        return out
+            done[f"f_{c}"] = value
+        return rows.withColumns(done)
 
     def _out_of_fold(self, out: DataFrame, label: str = LABEL) -> DataFrame:
         raw = {"Origin": "__raw_Origin", "Dest": "__raw_Dest", "Month": "Month"}
@@ -247,15 +252,16 @@ def _scalar(df: DataFrame) -> float | None:
     return None if row is None or row[0] is None else float(row[0])
 
 
-def fit_feature_model(
-    all_rows: DataFrame,
-    train: DataFrame,
-    weather: bool,
-    impute: bool,
-    scale: bool,
-) -> FeatureModel:
+def fit_feature_model(all_rows: DataFrame, train: DataFrame, weather: bool, impute: bool, scale: bool) -> FeatureModel:
+    """The fitted model of :func:`fit_features` alone."""
+    return fit_features(all_rows, train, weather, impute, scale)[0]
+
+
+def fit_features(all_rows: DataFrame, train: DataFrame, weather: bool, impute: bool, scale: bool) -> tuple[FeatureModel, DataFrame]:
     """Fit the lookup tables for the baseline (8) or weather (up to 31) feature list.
 
+    Returns the model and the training rows with their feature columns.
+
     ``all_rows`` (train and test) fits the airport codes and route counts;
     ``train`` fits everything else. Weather columns without any value in
     ``all_rows`` are left out, keeping the order of the rest.
@@ -281,17 +287,18 @@ def fit_feature_model(
             defaults[name] = _scalar(tdefault) or 0.0
         features += list(ENGINEERED)
     model = FeatureModel(features=features, tables=tables, defaults=defaults)
+    prepared, cols = model.transform(train, train=True), model.feature_columns()
     if impute or scale:
-        prepared = model.transform(train, train=True)
-        cols = [f"f_{c}" for c in features]
-        if impute:
-            med = fit_medians(prepared.select(*cols), cols).collect()
-            model.medians = {r["feature"][2:]: r["train_median"] for r in med}
-            prepared = model.transform(train, train=True)
-        if scale:
-            stats = fit_scaler(prepared.select(*cols), cols).collect()
-            model.scaler = {r["feature"][2:]: (r["mean"], r["scale"]) for r in stats}
-    return model
+        # Medians and scaling are fitted on stored features, so the encodings are joined once.
+        path = work_dir(all_rows.sparkSession, "training_features")
+        write_parquet(prepared, path)
+        prepared = all_rows.sparkSession.read.parquet(path)
+    if impute:
+        model.medians = {r["feature"][2:]: r["train_median"] for r in fit_medians(prepared.select(*cols), cols).collect()}
+    if scale:
+        filled = model.finish(prepared)
+        model.scaler = {r["feature"][2:]: (r["mean"], r["scale"]) for r in fit_scaler(filled.select(*cols), cols).collect()}
+    return model, model.finish(prepared)
 
 
 def select_features(df: DataFrame, required, optional=(), label: str = LABEL) -> DataFrame:

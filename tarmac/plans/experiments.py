@@ -113,10 +113,10 @@ def _weighted(train: DataFrame) -> DataFrame:
 
 def _fit_pipeline(spark, data, weather: bool, kinds: tuple[str, ...], forest_trees: int):
     train = data.filter(F.col("split") == "train")
-    fm = feat.fit_feature_model(data, train, weather=weather, impute=True, scale=False)
+    fm, prepared = feat.fit_features(data, train, weather=weather, impute=True, scale=False)
+    prepared = _on_all_cores(prepared)
     cols = fm.feature_columns()
     fitted = {}
-    prepared = _on_all_cores(_materialize(spark, fm.transform(train, train=True), "prepared_train"))
     if "logistic" in kinds:
         stats = feat.fit_scaler(prepared.select(*cols), cols).collect()
         fm_lr = dataclasses.replace(fm, scaler={r["feature"][2:]: (r["mean"], r["scale"]) for r in stats})
@@ -334,9 +334,8 @@ def airline_models_experiment(spark: SparkSession, data_dir: str, out_dir: str |
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced L2 logistic regression on standardised baseline features of all cleaned rows."""
     rows = cleaned_flights(spark, data_dir)
-    fm = feat.fit_feature_model(rows, rows, weather=False, impute=True, scale=True)
-    prepared = feat.with_class_weight(fm.transform(rows), feat.class_weights(rows))
-    model = models.fit_logistic(_materialize(spark, prepared, "fit_logistic_input"), fm.feature_columns())
+    fm, prepared = feat.fit_features(rows, rows, weather=False, impute=True, scale=True)
+    model = models.fit_logistic(_weighted(_on_all_cores(prepared)), fm.feature_columns())
     return models.coefficients(spark, model, fm.features)
 
 
@@ -415,6 +414,6 @@ def weather_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature table: keys, label, split and up to 31 imputed DOUBLE features."""
     data = split_flights(spark, data_dir, True, "stratified")
     train = data.filter(F.col("split") == "train")
-    fm = feat.fit_feature_model(data, train, weather=True, impute=True, scale=False)
-    table = fm.transform(train, train=True).unionByName(fm.transform(data.filter(F.col("split") == "test")))
+    fm, prepared = feat.fit_features(data, train, weather=True, impute=True, scale=False)
+    table = prepared.unionByName(fm.transform(data.filter(F.col("split") == "test")))
     return table.select("FlightDate", feat.LABEL, "split", *[F.col(f"f_{c}").alias(c) for c in fm.features])
