@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarmac.sources import csv as csv_source
@@ -72,3 +74,35 @@ def test_empty_report_replaces_an_earlier_one(spark, tmp_path):
     assert not write_csv(rows.limit(0), str(out), skip_empty=True) and not out.exists()
     assert write_csv(rows, str(out), skip_empty=True) and list(out.glob("*.csv"))
     assert not write_csv(rows.limit(0), str(out), skip_empty=True) and not list(out.glob("*.csv"))
+
+
+def odd_csv(rng: random.Random, end: str) -> str:
+    """A made-up file whose fields hold commas, quotes, line breaks and empty lines."""
+    piece = lambda: rng.choice(["a", "bc ", " d", ",", '""', end, end * 2, "é", "--", ""])
+    quoted = lambda: '"' + "".join(piece() for _ in range(rng.randrange(12))) + '"'
+    rows = [",".join(rng.choice([quoted(), "plain", "", str(i)]) for _ in range(3)) for i in range(400)]
+    rows[200] = '1,"' + f"long line{end}" * 300 + '",2'
+    return end.join(["first,second name,third", *rows, ""])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, end):
+    rng = random.Random(5)
+    names = ["first", "second name", "third"]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_bytes(odd_csv(rng, end).encode())
+    files = csv_source.list_files(spark, str(tmp_path))
+    want = spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(files)
+    want = sorted(map(str, want.collect()))
+    small = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = csv_source.read_csv_tree(spark, str(tmp_path), schema, tokens=(), line_breaks=True)
+        assert spark.read.text(files).rdd.getNumPartitions() > 30
+        assert sorted(map(str, found.collect())) == want
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
