@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+
 import numpy as np
 
 from tarmac.llm.licences import scan_licences
 from tarmac.llm.main_text import BlockLabeller, main_text
 from tarmac.llm.page_blocks import page_blocks
 from tarmac.llm.sample_pages import sample_page
+from tarmac.llm.secrets import scan_secrets
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav><!-- x --><div class="ad">Buy  now</div>
@@ -88,3 +93,43 @@ def test_wrapped_licences(spark):
     rows = [(i, text) for i, (_, _, text) in enumerate(WRAPPED)]
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r["licences"], r["first_line"], r["n_notices"]) for r in found] == [(family, line, 1) for family, line, _ in WRAPPED]
+
+
+def plain_secrets(text):
+    """Base spans of a text by Python's own expressions, and opaque strings that overlap none."""
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    base = [(m.start(), n, m.end(), kind) for n, (kind, (pattern, group, least)) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    opaque = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_=-]{16,}", text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    free = [(start, 3, end, "opaque") for start, end in opaque if not any(b[0] < end and start < b[2] for b in base)]
+    write = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+    return [sum(b[3] == kind for b in base) for kind in kinds], write(base), write(base + free)
+
+
+def test_secrets_match_plain_expressions(spark):
+    # Made-up credentials among made-up text; each document has an owner of its own.
+    rng = random.Random(8)
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    parts = [
+        lambda: draw("abc é\n", 9), lambda: f"{rng.choice(['password', 'API_KEY', 'token', 'Secret'])}{rng.choice(['=', ': ', chr(34) + ': ' + chr(34)])}{draw('aB3_', rng.randrange(12))} ",
+        lambda: "AKIA" + draw("QX7", rng.randrange(10, 24)), lambda: draw("0af", rng.randrange(18, 40)), lambda: draw("xY+/", 52) + "9 ", lambda: " " + draw("hK4", 20) + " ", lambda: "😀",
+    ]
+    rows = [(i, "".join(rng.choice(parts)() for _ in range(rng.randrange(30))), f"s{i}") for i in range(300)] + [(300, None, None), (301, "", "s")]
+    found = {r["doc_id"]: r for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_repositories=1).collect()}
+    for i, text, _ in rows:
+        counts, base, spans = plain_secrets(text or "")
+        assert [found[i][f"n_{kind}"] for kind in ("assign", "access", "hex")] == counts
+        assert found[i]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
+        copied = found[i]["n_copied"]
+        assert found[i]["spans"] == spans or copied
+
+
+def test_secrets_of_a_text_with_very_many(spark):
+    # 100,000 made-up hex strings in one text.
+    rng = random.Random(3)
+    text = " ".join(f"{rng.getrandbits(128):032x}" for _ in range(100_000))
+    row = scan_secrets(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).first()
+    assert row["n_hex"] == 100_000 and row["spans"].endswith(f"hex:{len(text) - 32}:{len(text)}")
