@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.licence_texts import COMMON, OTHER, TEMPLATES
+from tarmac.llm.licence_texts import COMMON, DENIALS, IDENTIFIERS, OTHER, TEMPLATES
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 #: Comment marks made of letters; WORD passes over all others.
@@ -25,17 +25,30 @@ def ngrams(words: list[str], most: int = 3) -> set[str]:
     return {" ".join(words[i : i + n]) for n in range(1, most + 1) for i in range(len(words) - n + 1) if not COMMON.issuperset(words[i : i + n])}
 
 
+class Template:
+    """One wording of a licence: its words, their n-grams and how many of these a text must hold."""
+
+    def __init__(self, text: str, share: float):
+        words = WORD.findall(text.lower())
+        self.length, self.grams = len(words), ngrams(words)
+        self.least = share * len(self.grams)
+
+
 class LicenceClassifier:
-    """Multinomial logistic regression over sparse word n-grams of paragraphs, with a calibrated unknown class."""
+    """Multinomial logistic regression over sparse word n-grams of paragraphs, with a calibrated unknown class.
+
+    Half of a sentence is enough to compare it with a template. An SPDX line
+    must be held whole, since such lines differ in nothing but the identifier.
+    """
 
     def __init__(self) -> None:
         self.families = [*TEMPLATES, UNKNOWN]
-        self.templates = [[ngrams(WORD.findall(text.lower())) for text in texts] for texts in TEMPLATES.values()]
-        self.rows = {gram: i for i, gram in enumerate(sorted(set().union(*(grams for family in self.templates for grams in family))))}
+        self.lines = [[f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS.get(family, "").split()] for family in TEMPLATES]
+        self.templates = [[*(Template(t, 0.5) for t in texts), *(Template(t, 1.0) for t in lines)] for texts, lines in zip(TEMPLATES.values(), self.lines)]
+        self.wordings = [template for family in self.templates for template in family]
+        self.rows = {gram: i for i, gram in enumerate(sorted(set().union(*(template.grams for template in self.wordings))))}
         self.signals = {gram for gram in self.rows if " " not in gram}
-        #: Per template: words it has, and its n-grams.
-        self.wordings = [(len(WORD.findall(text)), ngrams(WORD.findall(text.lower()))) for texts in TEMPLATES.values() for text in texts]
-        self.holders = {gram: [i for i, (_, grams) in enumerate(self.wordings) if gram in grams] for gram in self.rows}
+        self.holders = {gram: [i for i, template in enumerate(self.wordings) if gram in template.grams] for gram in self.rows}
         self.weights = np.zeros((len(self.rows) + 1, len(self.families)))
         self.temperature = 1.0
 
@@ -48,7 +61,7 @@ class LicenceClassifier:
         rows, labels = [], []
         for _ in range(count):
             label = int(rng.integers(len(self.families))) if rng.random() < 0.6 else len(self.families) - 1
-            texts = OTHER if label == len(self.families) - 1 else list(TEMPLATES.values())[label]
+            texts = OTHER if label == len(self.families) - 1 else [*TEMPLATES[self.families[label]], *rng.permutation(self.lines[label])[:1]]
             words = WORD.findall(str(rng.choice(texts)).lower())
             if texts is OTHER and rng.random() < 0.6:
                 words = [str(word) for word in rng.choice(known, rng.integers(1, 12))]
@@ -69,12 +82,14 @@ class LicenceClassifier:
         rng = np.random.default_rng(seed)
         rows, labels = self.samples(rng, count)
         flat, owner = np.concatenate(rows), np.repeat(np.arange(count), [len(row) for row in rows])
+        order = np.argsort(flat, kind="stable")
+        held, first = np.unique(flat[order], return_index=True)
         scale = np.zeros_like(self.weights)
         for _ in range(rounds):
             slope = chances(self.logits(rows))
             slope[np.arange(count), labels] -= 1
             gradient = np.zeros_like(self.weights)
-            np.add.at(gradient, flat, slope[owner] / count)
+            gradient[held] = np.add.reduceat(slope[owner[order]] / count, first)
             gradient += 1e-5 * self.weights
             scale += gradient**2
             self.weights -= 0.3 * gradient / (np.sqrt(scale) + 1e-9)
@@ -84,21 +99,18 @@ class LicenceClassifier:
         self.temperature = min((0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0), key=loss)
         return self
 
-    def covered(self, family: int, words: list[str]) -> float:
-        """Largest share of one of the family's templates that the paragraph holds."""
-        grams = ngrams(words)
-        return max(len(template & grams) / len(template) for template in self.templates[family])
-
-    def classify(self, words: list[str], least: float = 0.5, overlap: float = 0.5) -> tuple[str, float] | None:
+    def classify(self, words: list[str], least: float = 0.5) -> tuple[str, float] | None:
         """Family and chance of the licence that words state, if any."""
         chance = chances(self.logits([self.features(words)]) / self.temperature)[0]
-        best = int(np.argmax(chance))
-        if self.families[best] == UNKNOWN or chance[best] < least or self.covered(best, words) < overlap:
+        best, grams = int(np.argmax(chance)), ngrams(words)
+        if self.families[best] == UNKNOWN or chance[best] < least:
+            return None
+        if not any(len(template.grams & grams) >= template.least for template in self.templates[best]):
             return None
         return self.families[best], float(chance[best])
 
-    def stretches(self, words: list[str], overlap: float = 0.5) -> list[tuple[int, int, int]]:
-        """Start, end and template of word runs that hold ``overlap`` of a template, the fullest first.
+    def stretches(self, words: list[str]) -> list[tuple[int, int, int]]:
+        """Start, end and template of word runs that hold enough of a template, the fullest first.
 
         A run has room for a quarter more words than the template.
         """
@@ -111,14 +123,14 @@ class LicenceClassifier:
                         hits[template][start, start + n] = gram
         found = []
         for template, places in hits.items():
-            length, grams = self.wordings[template]
-            if len(places) < overlap * len(grams):
+            wording = self.wordings[template]
+            if len(places) < wording.least:
                 continue
             ordered = sorted(places.items())
             for i, ((start, _), _) in enumerate(ordered):
                 if i and ordered[i - 1][0][0] == start:
                     continue
-                held, end, last = set(), start, start + length + length // 4
+                held, end, last = set(), start, start + wording.length + wording.length // 4
                 for j in range(i, len(ordered)):
                     (first, after), gram = ordered[j]
                     if first >= last:
@@ -126,8 +138,8 @@ class LicenceClassifier:
                     if after <= last and gram not in held:
                         held.add(gram)
                         end = max(end, after)
-                if len(held) >= overlap * len(grams):
-                    found.append((-len(held) / len(grams), end - start, start, end, template))
+                if len(held) >= wording.least:
+                    found.append((-len(held) / len(wording.grams), end - start, start, end, template))
         return [stretch[2:] for stretch in sorted(found)]
 
     def notices(self, text: str) -> list[tuple[int, str, float]]:
@@ -151,7 +163,8 @@ class LicenceClassifier:
             for start, end, template in self.stretches(words):
                 if not any(taken[start:end]):
                     taken[start:end] = b"\1" * (end - start)
-                    if hit := self.classify(words[start:end]):
+                    hit = self.classify(words[start:end])
+                    if hit and DENIALS.isdisjoint(words[max(0, start - 2) : start]):
                         hits.append((start, placed[start][1], placed[end - 1][1], template, *hit))
             near, seen = None, set()
             for _, first, last, template, family, chance in sorted(hits):
@@ -176,12 +189,15 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Every paragraph (lines up to a blank one, comment marks aside) of the
     whole text is searched for wording that holds half of a template or more.
     Its word n-grams then classify it into a licence family or unknown; a
-    prediction counts only if half of one of that family's templates is held.
+    prediction counts only if half of one of that family's templates is held, or
+    an SPDX line whole. Denied licences ("not under the MIT license") do not count.
+    Known are the families of ``licence_texts.TEMPLATES``; others give no notice.
 
     Returns one row per input row: ``doc_id``, ``licences`` (distinct
     families in order, joined by commas; empty if none), ``n_notices``,
     ``first_line`` of a notice (from 0, null if none) and ``confidence`` (the
-    least chance among them, null if none). A null text has no notices.
+    least chance among them, null if none). A null text has no notices; an empty
+    table gives no rows.
     """
     classifier = LicenceClassifier().fit()
 

@@ -133,3 +133,24 @@ def test_secrets_of_a_text_with_very_many(spark):
     text = " ".join(f"{rng.getrandbits(128):032x}" for _ in range(100_000))
     row = scan_secrets(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).first()
     assert row["n_hex"] == 100_000 and row["spans"].endswith(f"hex:{len(text) - 32}:{len(text)}")
+
+
+#: Common SPDX identifiers and the family that each belongs to; the last ones belong to none that is known.
+SPDX = {
+    "MIT": "MIT", "Apache-2.0": "Apache-2.0", "BSD-2-Clause": "BSD", "BSD-3-Clause": "BSD", "GPL-2.0-only": "GPL", "GPL-2.0+": "GPL",
+    "GPL-3.0-or-later": "GPL", "LGPL-2.1-only": "LGPL", "LGPL-3.0-or-later": "LGPL", "AGPL-3.0-only": "AGPL", "MPL-2.0": "MPL-2.0", "ISC": "ISC",
+    "EPL-2.0": "EPL", "Zlib": "Zlib", "BSL-1.0": "BSL-1.0", "Unlicense": "Unlicense", "CC0-1.0": "CC0", "CC-BY-4.0": "CC-BY", "CC-BY-SA-4.0": "CC-BY-SA",
+    "CC-BY-NC-4.0": "CC-BY-NC", "CC-BY-ND-4.0": "CC-BY-ND", "CC-BY-NC-SA-4.0": "CC-BY-NC-SA", "CC-BY-NC-ND-4.0": "CC-BY-NC-ND",
+    "MPL-1.1": "", "EUPL-1.2": "", "Artistic-2.0": "", "WTFPL": "", "0BSD": "", "OFL-1.1": "", "LicenseRef-scan": "", "GFDL-1.3-only": "",
+}
+SENTENCES = {
+    "Licensed under CC BY-ND 4.0": "CC-BY-ND", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA", "Licensed under CC BY 4.0": "CC-BY",
+    "This tool is not released under the MIT license.": "", "It is no longer licensed under the MIT license": "", "Released under the ISC license": "ISC",
+}
+
+
+def test_licences_named_by_identifier_or_sentence(spark):
+    wanted = {f"// SPDX-License-Identifier: {name}": family for name, family in SPDX.items()} | SENTENCES
+    rows = [(i, f"Made-up header\n\n{text}\n") for i, text in enumerate(wanted)]
+    found = {r["doc_id"]: r["licences"] for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {text: found[i] for i, text in enumerate(wanted)} == wanted
