@@ -24,6 +24,8 @@ from tarmac.session import ensure_checkpointing
 # Leading hash bits counted first. All tasks together send at most 4,096 counts
 # each; only rows that share the cut-off's leading bits are then counted by hash.
 LEADING_BITS = 12
+# Largest sample that every task may hold while it passes over its rows.
+ONE_PASS_ROWS = 50_000
 
 
 def row_hash(cols: Sequence[str], seed: int, salt: str) -> Column:
@@ -101,7 +103,14 @@ def exact_fraction_sample(df: DataFrame, fraction: float, seed: int = 42, salt:
 
 
 def exact_size_sample(df: DataFrame, size: int, seed: int = 42, salt: str = "pairs") -> DataFrame:
-    """min(size, n) rows without replacement, repeatable."""
+    """min(size, n) rows without replacement, repeatable.
+
+    The rows with the smallest hashes are taken. Up to ``ONE_PASS_ROWS`` each task
+    keeps its own smallest ones in a single pass, and those are merged; a larger
+    sample is cut off by its hash, which gives the same rows.
+    """
+    if size <= ONE_PASS_ROWS:
+        return df.orderBy(row_hash(df.columns, seed, salt), *df.columns).limit(size)
     quota = F.least(F.lit(int(size)).cast("long"), F.col("m"))
     return lowest_hash_rows(df, lambda sizes: sizes.withColumn("quota", quota), seed, salt)
 

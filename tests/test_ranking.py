@@ -98,3 +98,13 @@ def test_ordered_scan_matches_a_plain_window(spark, many_partitions):
     a = sorted(tuple(r) for r in got.select("g", "s", "cum_c", "next_c").collect())
     b = sorted(tuple(r) for r in exp.collect())
     assert a == b
+
+
+def test_sample_in_one_pass_takes_the_rows_of_the_cut_off(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("id % 700 as a", "if(id % 3 = 0, null, id % 5) as b")
+    for size in (0, 1, 800, 5000):
+        taken = [tuple(r) for r in ranking.exact_size_sample(df.repartition(7), size).collect()]
+        with monkeypatch.context() as patch:
+            patch.setattr(ranking, "ONE_PASS_ROWS", -1)
+            cut_off = [tuple(r) for r in ranking.exact_size_sample(df, size).collect()]
+        assert len(taken) == min(size, 3000) and sorted(taken, key=str) == sorted(cut_off, key=str)
