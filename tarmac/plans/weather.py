@@ -49,7 +49,7 @@ def build_airport_weather(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = out_dir or work_dir(spark, "build_airport_weather")
     airports = read_table(spark, data_dir, "airports")
-    pairs = weather.nearest_station(airports, read_table(spark, data_dir, "weather_stations")).cache()
+    pairs = weather.nearest_station(airports, read_table(spark, data_dir, "weather_stations"))
     obs = read_table(spark, data_dir, "weather_observations")
     feed = weather.station_observations(pairs, obs, YEAR_START, YEAR_END)
     write_parquet(feed, f"{out}/feed")
