@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import clean_rows
-from tarmac.sources.files import write_partitioned
-from tarmac.streaming.jobs import last_version
+from tarmac.sources.files import exists, write_partitioned
 
 LISTED = "month tinyint, n_rows long, first_sum string, second_sum string, folder string"
 
@@ -34,6 +33,16 @@ def month_fingerprints(rows: DataFrame) -> DataFrame:
     return rows.groupBy("month").agg(F.count("*").alias("n_rows"), *sums)
 
 
+def last_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest complete ``version-<number>`` below ``table``."""
+    if not exists(spark, table):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    versions = sorted((int(f.getPath().getName().removeprefix("version-")) for f in files), reverse=True)
+    return next((f"{table}/version-{v}" for v in versions if exists(spark, f"{table}/version-{v}/_SUCCESS")), None)
+
+
 def listed_months(spark: SparkSession, out: str) -> list:
     """The newest list of months and their folders; empty before the first delivery."""
     newest = last_version(spark, f"{out}/lists")
