@@ -93,6 +93,45 @@ def roc_auc(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return agg.select(*group_cols, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 
+def auc_difference(pairs: DataFrame, group_cols: Sequence[str], label: str = "label") -> DataFrame:
+    """Difference of two ROC areas over the same rows, with its standard error (DeLong's method).
+
+    ``pairs`` holds each row's ``score_a`` and ``score_b`` under a unique
+    ``row``. A positive row's placement is the share of negatives that score
+    lower, a negative one's the share of positives that score higher; ties
+    count half. The areas are mean placements, and the error follows from how
+    far a row's two placements lie apart. Areas are NULL when a class is absent,
+    the error when one has fewer than two rows, ``z`` when there is no error.
+    """
+    keys = [*group_cols, "side"]
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"score_{side}").alias("s")) for side in "ab"])
+    scores = pairs.select(*group_cols, "row", F.col(label).alias("label"), F.inline(sides))
+    p, q, tp, fp = (F.col(c) for c in ("p", "q", "tp", "fp"))
+    places = threshold_table(scores, keys, "label", "s").select(
+        *keys,
+        "s",
+        safe_ratio(F.col("tot_neg") - fp + q / 2, F.col("tot_neg"), None).alias("late_place"),
+        safe_ratio(tp - p / 2, F.col("tot_pos"), None).alias("other_place"),
+    )
+    place = F.when(F.col("label") == 1, F.col("late_place")).otherwise(F.col("other_place"))
+    placed = scores.join(places, on=[*keys, "s"]).groupBy(*group_cols, "row", "label").agg(
+        *[F.max(F.when(F.col("side") == side, place)).alias(side) for side in "ab"]
+    )
+    late, apart = F.col("label") == 1, F.col("a") - F.col("b")
+    out = placed.groupBy(*group_cols).agg(
+        F.count("*").alias("n"),
+        F.count_if(late).alias("n_pos"),
+        *[F.avg(F.when(late, F.col(side))).alias(f"auc_{side}") for side in "ab"],
+        F.var_samp(F.when(late, apart)).alias("late_var"),
+        F.var_samp(F.when(~late, apart)).alias("other_var"),
+    )
+    share = lambda var, n: safe_ratio(F.col(var), n, None)
+    out = out.withColumn("difference", F.col("auc_a") - F.col("auc_b")).withColumn(
+        "std_error", F.sqrt(share("late_var", F.col("n_pos")) + share("other_var", F.col("n") - F.col("n_pos")))
+    )
+    return out.drop("late_var", "other_var").withColumn("z", safe_ratio("difference", "std_error", None))
+
+
 def average_precision(tt: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Precision summed over recall steps, without interpolation (NULL with no positives)."""
     step = (F.col("p") / F.col("tot_pos")) * (F.col("tp") / (F.col("tp") + F.col("fp")))

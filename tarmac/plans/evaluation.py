@@ -141,6 +141,21 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.groupBy(*keys).agg(*_score_summary()).join(auc, on=keys, how="left")
 
 
+def model_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one logged model ranks test flights better than another: their ROC areas' difference and its error.
+
+    Of several scores that a model gave a flight, the latest counts. Each pair of
+    models is compared over the flights that both scored with equal labels.
+    """
+    newest = F.max_by(F.struct("label", "score"), F.struct("scored_at", "score_id")).alias("newest")
+    scores = logged_scores(spark, data_dir).groupBy("model", "flight_ref").agg(newest).select("model", "flight_ref", "newest.*")
+    stored = work_dir(spark, "newest_scores")
+    scores.write.parquet(stored)
+    side = lambda name: spark.read.parquet(stored).withColumnsRenamed({"model": f"model_{name}", "score": f"score_{name}"})
+    pairs = side("a").join(side("b"), on=["flight_ref", "label"]).filter("model_a < model_b").withColumnRenamed("flight_ref", "row")
+    return metrics.auc_difference(pairs, ["model_a", "model_b"])
+
+
 def calibrated_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-F1 thresholds per airport and airline, chosen on train rows, against the model's global one on test rows.
 
