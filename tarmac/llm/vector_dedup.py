@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import merge_labels, smallest_ids
 from tarmac.llm.store import stored
 
-#: Distinct vectors that centroids and codes are fitted on, at most.
+#: Distinct vectors that an index is fitted on, or four a list where that is more.
 FIT_SAMPLE = 16_384
-#: Vectors that one task compares with their visitors; larger lists are split.
+#: Residents of a list, or its visitors, that meet in one group; more are split into blocks.
 LIST_BLOCK = 4_096
+#: More lists than this are fitted in two levels.
+FLAT_LISTS = 1_024
+#: Distances that are computed at once.
+CELLS = 1 << 22
 SUBSPACE = 8
 CODES = 64
 
@@ -33,37 +37,57 @@ def centroids(points: np.ndarray, count: int, rounds: int = 8, seed: int = 5) ->
     return centres
 
 
+def coarse_centroids(points: np.ndarray, count: int) -> np.ndarray:
+    """About ``count`` centroids; many are fitted within the cells of a few, so that time stays in proportion."""
+    if count <= FLAT_LISTS:
+        return centroids(points, count)
+    own = nearest(points, centroids(points, int(np.sqrt(count))))
+    cells = [points[own == cell] for cell in np.unique(own)]
+    return np.concatenate([centroids(cell, max(1, round(count * len(cell) / len(points)))) for cell in cells])
+
+
+def batches(points: np.ndarray, width: int) -> list[np.ndarray]:
+    """Row numbers of ``points`` in runs whose distances to ``width`` others fit in memory."""
+    return np.array_split(np.arange(len(points)), len(points) * width // CELLS + 1)
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
+    squares = (centres**2).sum(1)
+    return np.concatenate([np.argmin(squares - 2 * points[rows] @ centres.T, axis=1) for rows in batches(points, len(centres))])
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of very large or small numbers stay finite
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 @dataclass
 class Index:
-    """Coarse centroids, and per subspace the codes that stand for parts of residuals."""
+    """Coarse centroids, and per subspace the codes that stand for parts of residuals.
+
+    Lists are numbered on from ``first``, which sets those of each vector length apart.
+    """
 
     lists: np.ndarray
     codes: list[np.ndarray]
+    first: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> Index:
-        coarse = centroids(sample, lists)
+    def fit(cls, sample: np.ndarray, lists: int, first: int = 0) -> Index:
+        coarse = coarse_centroids(sample, lists)
         residuals = sample - coarse[nearest(sample, coarse)]
-        return cls(coarse, [centroids(residuals[:, at : at + SUBSPACE], CODES) for at in range(0, sample.shape[1], SUBSPACE)])
-
-    def visits(self, points: np.ndarray, own: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """(point, list) for every lower-numbered list whose border lies within ``margin`` of a point."""
-        squares = (self.lists**2).sum(1) - 2 * points @ self.lists.T
-        past = squares - squares[np.arange(len(points)), own][:, None] <= 2 * margin * self.gaps()[own]
-        return np.nonzero(past & (np.arange(len(self.lists)) < own[:, None]))
-
-    def gaps(self) -> np.ndarray:
-        """Distances between centroids."""
-        squares = (self.lists**2).sum(1)
-        return np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.lists @ self.lists.T, 0))
+        return cls(coarse, [centroids(residuals[:, at : at + SUBSPACE], CODES) for at in range(0, sample.shape[1], SUBSPACE)], first)
+
+    def visits(self, points: np.ndarray, own: np.ndarray, margin: float) -> list[np.ndarray]:
+        """Per point, every lower-numbered list whose border lies within ``margin`` of it."""
+        found, norms = [], (self.lists**2).sum(1)
+        for rows in batches(points, len(self.lists)):
+            homes, at = np.unique(own[rows], return_inverse=True)
+            gaps = np.sqrt(np.maximum(norms[homes, None] + norms - 2 * self.lists[homes] @ self.lists.T, 0))
+            squares = norms - 2 * points[rows] @ self.lists.T
+            past = squares - squares[np.arange(len(rows)), own[rows]][:, None] <= 2 * margin * gaps[at]
+            found += [np.flatnonzero(near[:home]) for near, home in zip(past, own[rows])]
+        return found
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals, and how far each decoded one is off."""
@@ -82,8 +106,13 @@ class Index:
         return total
 
 
-def links_in_list(vectors: np.ndarray, guest: np.ndarray, weight: np.ndarray, cell: int, index: Index, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links per vector and group labels within one list; visitors are compared with residents only."""
+def links_in_list(
+    vectors: np.ndarray, guest: np.ndarray, weight: np.ndarray, cell: int, index: Index, least: float, among_own: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links per vector and group labels within one list.
+
+    Guests are compared with residents only, and residents with each other if ``among_own``.
+    """
     own = np.flatnonzero(~guest)
     points = unit(vectors)
     residuals = points - index.lists[cell]
@@ -91,8 +120,9 @@ def links_in_list(vectors: np.ndarray, guest: np.ndarray, weight: np.ndarray, ce
     # Closer than this to the decoded vector, or it cannot be close to the vector itself.
     reach = (np.sqrt(2 - 2 * least) + off + 1e-3) ** 2
     links, labels = np.zeros(len(vectors), dtype=np.int64), np.arange(len(vectors))
-    for start in range(0, len(vectors), 512):
-        rows = np.arange(start, min(start + 512, len(vectors)))
+    asking = np.arange(len(vectors)) if among_own else np.flatnonzero(guest)
+    for start in range(0, len(asking), 512):
+        rows = asking[start : start + 512]
         i, j = np.nonzero(index.distances(residuals[rows], codes) <= reach)
         a, b = rows[i], own[j]
         once = guest[a] | (a < b)
@@ -104,6 +134,52 @@ def links_in_list(vectors: np.ndarray, guest: np.ndarray, weight: np.ndarray, ce
     return links, labels
 
 
+def fit_indexes(distinct: DataFrame) -> dict[int, Index]:
+    """One index per vector length, with about as many lists as the square root of its vectors."""
+    counts = {row["size"]: row["count"] for row in distinct.groupBy("size").count().orderBy("size").collect()}
+    lists = {size: 1 << round(np.log2(np.sqrt(count))) for size, count in counts.items()}
+    shares = {size: max(FIT_SAMPLE / len(counts), 4 * lists[size]) / count for size, count in counts.items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("size")]
+    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) / (1 << 30)
+    sample = distinct.where(draw < share).orderBy("size", F.xxhash64("vector")).select("size", "vector").toPandas()
+    indexes, first = {}, 0
+    for size, drawn in sample.groupby("size")["vector"]:
+        indexes[size] = Index.fit(unit(np.stack(drawn)), lists[size], first)
+        first += len(indexes[size].lists)
+    return indexes
+
+
+def dealt_to_blocks(placed: DataFrame) -> DataFrame:
+    """Copies of every vector for the groups (list, host, part) in which it meets others.
+
+    Block ``host`` of a list's residents meets itself, every later block and
+    every block of visitors, each in a group of its own. So no group holds more
+    than two blocks, however many vectors a list has or is visited by.
+    """
+    visitors = placed.select("node", "weight", "vector", F.explode("visited").alias("list"))
+    # One row per list, about the square root of the vectors.
+    sizes = placed.groupBy("list").agg(F.count("*").alias("own")).join(
+        visitors.groupBy("list").agg(F.count("*").alias("others")), "list", "left"
+    )
+    others = F.coalesce("others", F.lit(0))
+    blocks = lambda count: F.ceil(count / LIST_BLOCK).cast("int")
+    sizes = sizes.select(
+        "list", blocks(F.col("own")).alias("hosts"), F.when(F.col("own") + others > LIST_BLOCK, blocks(others)).otherwise(0).alias("guests")
+    )
+    place = lambda count: F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1))).cast("int")
+    group = lambda host, part, guest: F.struct(host.alias("host"), part.alias("part"), F.lit(guest).alias("guest"))
+    hosts, guests, block = F.col("hosts"), F.col("guests"), F.col("block")
+    all_hosts = F.sequence(F.lit(0), hosts - 1)
+    as_host = F.transform(F.sequence(block, hosts + guests - 1), lambda part: group(block, part, False))
+    as_guest = F.transform(F.filter(all_hosts, lambda host: host < block), lambda host: group(host, block, True))
+    residents = placed.drop("visited").join(sizes, "list").withColumn("block", place(hosts)).withColumn("groups", F.concat(as_host, as_guest))
+    # The few visitors of a short list join its only block.
+    part = F.when(guests > 0, hosts + place(guests)).otherwise(0)
+    visiting = visitors.join(sizes, "list").withColumn("block", part).withColumn("groups", F.transform(all_hosts, lambda host: group(host, block, True)))
+    columns = ["node", "weight", "vector", "list", F.inline("groups")]
+    return residents.select(*columns).unionByName(visiting.select(*columns))
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding", spread: float = 4.0) -> DataFrame:
     """Group vectors whose cosine is ``least`` or more, directly or through others.
 
@@ -114,11 +190,12 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     tables of distances to product-quantised residuals drop pairs that cannot
     reach ``least``, allowing for each code's own error; the rest are compared
     by exact cosine in double precision. Long lists are split into blocks.
+    Vectors of different lengths are never compared; each length has its own lists.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest id reachable) and ``kept``. Vectors
-    that are null, empty, zero, hold null or non-finite components, or have
-    another length than most, link with nothing. Rows that repeat an id are
+    that are null, empty, zero or hold null or non-finite components link with
+    nothing. Rows that repeat an id are
     rows of their own. An empty table gives an empty result.
     """
     numbers = F.col(vector_col).cast("array<double>")
@@ -127,59 +204,40 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
         vectors.select(F.col(id_col).cast("long").alias("id"), numbers.alias("vector")).withColumn("vector", F.when(finite, F.col("vector"))),
         "vectors",
     )
-    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size = sizes["size"]
     distinct = stored(
-        rows.where(F.size("vector") == size)
+        rows.where("vector is not null")
         .groupBy("vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
-        .withColumn("node", F.monotonically_increasing_id()),
+        .withColumns({"size": F.size("vector"), "node": F.monotonically_increasing_id()}),
         "distinct_vectors",
     )
-    count = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(FIT_SAMPLE).toPandas()["vector"]
-    index = Index.fit(unit(np.stack(sample)), max(1, min(FIT_SAMPLE // 16, 1 << round(np.log2(np.sqrt(count))))))
+    if distinct.isEmpty():
+        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    indexes = fit_indexes(distinct)
     reach = np.sqrt(2 - 2 * least)
-    margin = float(min(reach, spread * reach / np.sqrt(size)))
 
     def home(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"list": nearest(unit(np.stack(frame["vector"])), index.lists)})
-
-    # One row per list, and lists are bounded by the sample they are fitted on.
-    lengths = np.zeros(len(index.lists), dtype=np.int64)
-    for row in distinct.select("vector").mapInPandas(home, "list int").groupBy("list").count().collect():
-        lengths[row["list"]] = row["count"]
-    blocks = np.maximum(1, -(-lengths // LIST_BLOCK))
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in frames:
-            for at in range(0, len(whole), 2048):
-                frame = whole.iloc[at : at + 2048]
-                points, nodes = unit(np.stack(frame["vector"])), frame["node"].to_numpy()
+            for size, frame in whole.groupby("size"):
+                index, points = indexes[size], unit(np.stack(frame["vector"]))
                 own = nearest(points, index.lists)
-                block = nodes % blocks[own]
-                point, cell = index.visits(points, own, margin)
-                # Visitors meet every block of a list; residents meet their own and those before it.
-                parts = [(np.arange(len(frame)), own, block, False)]
-                parts += [(point[blocks[cell] > b], cell[blocks[cell] > b], b, True) for b in range(int(blocks[cell].max(initial=0)))]
-                parts += [(np.flatnonzero(block > b), own[block > b], b, True) for b in range(int(block.max(initial=0)))]
-                for chosen, lists, number, guest in parts:
-                    if len(chosen):
-                        yield frame[["node", "weight", "vector"]].iloc[chosen].assign(list=lists, block=number, guest=guest)
+                visited = index.visits(points, own, float(min(reach, spread * reach / np.sqrt(size))))
+                yield frame[["node", "weight", "vector"]].assign(list=own + index.first, visited=[cells + index.first for cells in visited])
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        nodes = frame["node"].to_numpy()
+        nodes, vectors = frame["node"].to_numpy(), np.stack(frame["vector"])
+        index, place = indexes[vectors.shape[1]], frame.iloc[0]
         links, labels = links_in_list(
-            np.stack(frame["vector"]), frame["guest"].to_numpy(), frame["weight"].to_numpy(), int(frame["list"].iloc[0]), index, least
+            vectors, frame["guest"].to_numpy(), frame["weight"].to_numpy(), place["list"] - index.first, index, least, place["host"] == place["part"]
         )
         found = links > 0
         return pd.DataFrame({"a": nodes[found], "b": nodes[labels[found]], "links": links[found]})
 
-    dealt = distinct.select("node", "weight", "vector").mapInPandas(deal, "node long, weight long, vector array<double>, list int, block int, guest boolean")
-    links = stored(dealt.groupBy("list", "block").applyInPandas(link, "a long, b long, links long"), "vector_links")
+    placed = distinct.select("node", "weight", "size", "vector").mapInPandas(
+        home, "node long, weight long, vector array<double>, list int, visited array<int>"
+    )
+    dealt = dealt_to_blocks(stored(placed, "placed_vectors"))
+    links = stored(dealt.groupBy("list", "host", "part").applyInPandas(link, "a long, b long, links long"), "vector_links")
     totals = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = smallest_ids(distinct.select("node", "first_id"), links.select("a", "b"))
     labelled = stored(
