@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.store import stored
 
-#: Distinct combinations of sources that documents may belong to.
-MAX_PATTERNS = 20_000
+#: Distinct combinations of two or more sources that documents may belong to.
+MAX_OVERLAPS = 20_000
+#: Plans with more rows than this are joined by a shuffle.
+BROADCAST_ROWS = 20_000
 
 #: Seeded draws of documents lie from 0 up to here.
 DRAWS = 1 << 62
@@ -25,7 +27,7 @@ def share_out(sizes: list[int], weights: list[float], total: float, most: float)
     shares, free, left = [0.0] * len(sizes), list(range(len(sizes))), total
     while free:
         unit = left / sum(weights[i] for i in free)
-        full = [i for i in free if unit * weights[i] > most * sizes[i]]
+        full = {i for i in free if unit * weights[i] > most * sizes[i]}
         for i in full or free:
             shares[i] = most * sizes[i] if full else unit * weights[i]
             left -= shares[i]
@@ -33,6 +35,27 @@ def share_out(sizes: list[int], weights: list[float], total: float, most: float)
     return shares
 
 
+def plan_tokens(capacities: list[int], members: list[list[int]], quotas: list[int], copies: int) -> list[int]:
+    """Tokens to take from each membership pattern.
+
+    A source whose documents belong to no other gives its quota, as far as they
+    reach; the flow is left with the patterns of sources that overlap.
+    """
+    shared = {source for group in members if len(group) > 1 for source in group}
+    taken = [min(quotas[group[0]], copies * capacity) for capacity, group in zip(capacities, members)]
+    flowing = [p for p, group in enumerate(members) if shared.intersection(group)]
+    place = {source: i for i, source in enumerate(sorted(shared))}
+    groups = [[place[source] for source in members[p]] for p in flowing]
+    for p, tokens in zip(flowing, route_tokens([capacities[p] for p in flowing], groups, [quotas[s] for s in sorted(shared)], copies)):
+        taken[p] = tokens
+    return taken
+
+
+def looked_up(plan: DataFrame, rows: int) -> DataFrame:
+    """``plan`` to join documents with, shipped to every task if it has few rows."""
+    return F.broadcast(plan) if rows <= BROADCAST_ROWS else plan
+
+
 def route_tokens(capacities: list[int], members: list[list[int]], quotas: list[int], copies: int) -> list[int]:
     """Tokens to take from each membership pattern, by minimum-cost flow from patterns to source quotas.
 
@@ -105,7 +128,7 @@ def take_fitting(sized: DataFrame, rooms: dict[str, int]) -> tuple[dict[str, lis
     open_at = {pattern: (0, room) for pattern, room in rooms.items() if room > 0}
     while open_at:
         state = spark.createDataFrame([(p, *x) for p, x in open_at.items()], "pattern string, after long, room long")
-        fitting = sized.join(F.broadcast(state), "pattern").where("size > 0 and size <= room and draw >= after")
+        fitting = sized.join(looked_up(state, len(open_at)), "pattern").where("size > 0 and size <= room and draw >= after")
         widths = {}
         for pattern, n in fitting.groupBy("pattern").count().collect():
             # About as many ranges as documents in each, so neither grows with the whole.
@@ -113,7 +136,7 @@ def take_fitting(sized: DataFrame, rooms: dict[str, int]) -> tuple[dict[str, lis
         if not widths:
             break
         ranges = spark.createDataFrame(list(widths.items()), "pattern string, width long")
-        sums = fitting.join(F.broadcast(ranges), "pattern").groupBy("pattern", "room", F.expr("(draw - after) div width").alias("range")).agg(F.sum("size").alias("range_size"))
+        sums = fitting.join(looked_up(ranges, len(widths)), "pattern").groupBy("pattern", "room", F.expr("(draw - after) div width").alias("range")).agg(F.sum("size").alias("range_size"))
         before = F.expr("sum(range_size) over (partition by pattern order by range) - range_size")
         over = sums.withColumn("before", before).where("before + range_size > room")
         cuts = {p: (cut["range"], cut["before"]) for p, cut in over.groupBy("pattern").agg(F.min(F.struct("range", "before"))).collect()}
@@ -128,7 +151,7 @@ def take_fitting(sized: DataFrame, rooms: dict[str, int]) -> tuple[dict[str, lis
         open_at = {}
         if ends:
             state = spark.createDataFrame(ends, "pattern string, first long, end long, room long")
-            at_cut = sized.join(F.broadcast(state), "pattern").where("size > 0 and size <= room and draw >= first and draw < end")
+            at_cut = sized.join(looked_up(state, len(ends)), "pattern").where("size > 0 and size <= room and draw >= first and draw < end")
             singles.append(stored(at_cut.select("pattern", "row", "draw", "size", "room").groupBy("pattern").applyInPandas(_fill, "pattern string, row long, size long"), "mix_singles"))
             used = dict(singles[-1].groupBy("pattern").agg(F.sum("size")).collect())
             open_at = {p: (end, left) for p, _, end, room in ends if (left := room - used.get(p, 0)) > 0 and end < DRAWS}
@@ -152,14 +175,15 @@ def mix_sources(
     ``weights`` in turn, repeating. The mix holds ``total_share`` times the
     words of the table; a source's target stops at ``max_copies`` times its
     size. Documents are summed by membership pattern, a minimum-cost flow
-    routes each pattern's words to source targets, and a seeded hash of the
+    routes the words of overlapping sources to their targets, and a seeded hash of the
     id then selects whole documents, until no other fits.
 
     Returns one row per input row: ``doc_id``, ``size`` (words; null text:
     0), ``source_size`` and ``target`` (of its sources together), ``copies``
     and ``taken`` (copies times size). The same table and seed give the same
     mix. A document without a source (null, or an empty array) belongs to the
-    null source. More than ``MAX_PATTERNS`` patterns raise a ValueError.
+    null source, and an empty table gives an empty mix. More than ``MAX_OVERLAPS``
+    combinations of two or more sources raise a ValueError; single ones have no limit.
     """
     column = F.col(sources) if isinstance(sources, str) else sources
     labelled = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), column.alias("names"))
@@ -176,18 +200,19 @@ def mix_sources(
         ),
         "document_sizes",
     )
-    patterns = sized.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy("pattern").limit(MAX_PATTERNS + 1).collect()
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"documents belong to more than {MAX_PATTERNS} combinations of sources")
+    patterns = sized.groupBy("pattern").agg(F.sum("size").alias("size")).orderBy("pattern").collect()
     belongs = [json.loads(p["pattern"]) for p in patterns]
+    if sum(len(group) > 1 for group in belongs) > MAX_OVERLAPS:
+        raise ValueError(f"documents belong to more than {MAX_OVERLAPS} combinations of sources")
     order = sorted({s for group in belongs for s in group}, key=lambda s: (s is None, s or ""))
-    members = [[order.index(s) for s in group] for group in belongs]
+    place = {s: i for i, s in enumerate(order)}
+    members = [[place[s] for s in group] for group in belongs]
     sizes = [0] * len(order)
     for p, group in zip(patterns, members):
         for s in group:
             sizes[s] += p["size"]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(order))], total_share * sum(p["size"] for p in patterns), max_copies)
-    flows = route_tokens([p["size"] for p in patterns], members, [round(t) for t in targets], max_copies)
+    flows = plan_tokens([p["size"] for p in patterns], members, [round(t) for t in targets], max_copies)
     spans, singles = take_fitting(sized, {p["pattern"]: int(flow % p["size"]) for p, flow in zip(patterns, flows) if p["size"]})
     plan = docs.sparkSession.createDataFrame(
         [
@@ -202,8 +227,7 @@ def mix_sources(
         ],
         "pattern string, whole int, spans array<struct<first: long, end: long, most: long>>, source_size long, target double",
     )
-    # One row per pattern, MAX_PATTERNS at most.
-    placed = sized.join(F.broadcast(plan), "pattern")
+    placed = sized.join(looked_up(plan, len(patterns)), "pattern")
     single = reduce(DataFrame.unionByName, singles, sized.select("row").limit(0)).withColumn("single", F.lit(True))
     more = F.expr("single is not null or exists(spans, s -> draw >= s.first and draw < s.end and size <= s.most)").cast("int")
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 import xxhash
 
 from tarmac.llm.exact_dedup import exact_duplicates
-from tarmac.llm.mixing import mix_sources, route_tokens, share_out
+from tarmac.llm.mixing import mix_sources, plan_tokens, route_tokens, share_out
 from tarmac.llm.packing import cut, pack_documents, pack_lengths
 from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.simhash_dedup import simhash, simhash_groups
@@ -111,6 +112,21 @@ def test_flow_serves_overlapping_sources():
     assert sum(route_tokens([10, 10, 10], [[0], [0, 1], [1]], [30, 5], 2)) == 35
 
 
+def test_sources_without_overlap_need_no_flow():
+    rng = random.Random(4)
+    sizes, quotas = [rng.randrange(50) for _ in range(60)], [rng.randrange(120) for _ in range(60)]
+    members = [[i] for i in range(60)]
+    assert plan_tokens(sizes, members, quotas, 2) == route_tokens(sizes, members, quotas, 2)
+    members += [[0, 1], [1, 2]]
+    assert sum(plan_tokens([*sizes, 9, 9], members, quotas, 2)) == sum(route_tokens([*sizes, 9, 9], members, quotas, 2))
+
+
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'a b' AS text", "concat('site ', id div 2) AS source")
+    rows = mix_sources(docs, [1], 1.0).groupBy("source_size", "taken").count().collect()
+    assert [tuple(r) for r in rows] == [(4, 2, 60_000)]
+
+
 def test_mix_meets_targets(spark, texts):
     texts = texts[:-1]  # whole documents cannot come near a target if one of them outweighs all others
     docs = documents(spark, texts)

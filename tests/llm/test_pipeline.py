@@ -24,3 +24,12 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} <= {r[0] for r in rows} - {3, 101}
     assert all(r["offset"] + r["length"] <= 2048 for r in packed)
+
+
+def test_mix_allows_columns_of_any_name(spark):
+    rows = [(i, "a b c", "x", 1, 2, "y") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, document int, col string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert sorted(tuple(r) for r in mixed.distinct().collect()) == rows
+    assert mixed.count() == 30
