@@ -46,10 +46,11 @@ def drop_near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once, or repeated."""
     taken = mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
-    copies = taken.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
-    columns = [docs[name] for name in docs.columns]
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return joined.select(*columns, F.explode(F.sequence(F.lit(1), "mixed_copies")).alias("mixed_copy")).drop("mixed_copy")
+    copies = taken.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # Whole rows are joined, so columns of the documents may have any name.
+    rows = docs.select(F.struct("*").alias("document"))
+    joined = rows.join(copies, F.col("document.doc_id").eqNullSafe(copies["doc_id"]))
+    return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
