@@ -257,9 +257,13 @@ def fit_feature_model(all_rows: DataFrame, train: DataFrame, weather: bool, impu
     return fit_features(all_rows, train, weather, impute, scale)[0]
 
 
-def fit_features(all_rows: DataFrame, train: DataFrame, weather: bool, impute: bool, scale: bool) -> tuple[FeatureModel, DataFrame]:
+def fit_features(
+    all_rows: DataFrame, train: DataFrame, weather: bool, impute: bool, scale: bool, engineered: bool = True
+) -> tuple[FeatureModel, DataFrame]:
     """Fit the lookup tables for the baseline (8) or weather (up to 31) feature list.
 
+    Without ``engineered``, the weather list leaves out volumes and target encodings.
+
     Returns the model and the training rows with their feature columns.
 
     ``all_rows`` (train and test) fits the airport codes and route counts;
@@ -278,6 +282,7 @@ def fit_features(all_rows: DataFrame, train: DataFrame, weather: bool, impute: b
     if weather:
         present = all_rows.agg(*[F.count(c).alias(c) for c in WEATHER_FEATURES if c in all_rows.columns]).first()
         features += [c for c in WEATHER_FEATURES if present is not None and c in present.asDict() and present[c] > 0]
+    if weather and engineered:
         volume, vdefault = fit_group_volume(train)
         tables["origin_day_volume"] = volume.checkpoint()
         defaults["origin_day_volume"] = _scalar(vdefault) or 0.0

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import features as feat
 from tarmac.operators import group_models, metrics, models, ranking
 from tarmac.operators.cleaning import AIRLINE, airline_dictionary
+from tarmac.operators.weather import DEST_PREFIX, MEASURES
 from tarmac.plans.flights import TIME_CUTOFF, cleaned_flights, cleaned_text_flights
 from tarmac.plans.weather import merged_flights
 from tarmac.session import checkpoint_root, work_dir
@@ -30,6 +31,17 @@ PIPELINE_VERSION = "5"
 BASELINE_TABLES = ("flight_records",)
 WEATHER_TABLES = BASELINE_TABLES + ("airports", "weather_stations", "weather_observations")
 OUTPUT_KEYS = ("FlightDate", "Origin", "Dest")
+#: What the parts of a flight's predicted delay are named, and the features each one sums.
+DRIVERS = {
+    "airline_part": (AIRLINE,),
+    "origin_part": ("Origin",),
+    "dest_part": ("Dest",),
+    "route_part": ("route_freq",),
+    "hour_part": ("DepHour",),
+    "calendar_part": ("Month", "DayOfWeek", "is_weekend"),
+    "origin_weather_part": MEASURES,
+    "dest_weather_part": tuple(DEST_PREFIX + measure for measure in MEASURES),
+}
 
 
 # ---------------------------------------------------------------- inputs
@@ -328,6 +340,29 @@ def airline_models_experiment(spark: SparkSession, data_dir: str, out_dir: str |
     return sizes.filter(F.col("n_test") > 0).join(areas, on=AIRLINE, how="left").select(AIRLINE, "n_train", "n_test", "auc_own", "auc_global")
 
 
+def flight_delay_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What airline, airports, route, hour, calendar and weather add to each flight's predicted delay.
+
+    A logistic model is fitted on all merged flights and saved with its encoders
+    below ``out_dir``. A part is the sum of its standardised features times their
+    coefficients, so parts average 0 and add up, with the intercept, to the
+    log-odds of ``score``.
+    """
+    out = out_dir or work_dir(spark, "flight_delay_drivers")
+    rows = _materialize(spark, merged_flights(spark, data_dir), "merged_flights")
+    fm, prepared = feat.fit_features(rows, rows, weather=True, impute=True, scale=True, engineered=False)
+    model = models.fit_logistic(_weighted(_on_all_cores(prepared)), fm.feature_columns())
+    save_pipeline(f"{out}/model", fm, model)
+    weights = dict(zip(fm.features, model.coefficients.toArray().tolist()))
+    parts = {
+        name: sum((F.col(f"f_{c}") * weights[c] for c in columns if c in weights), F.lit(0.0)) for name, columns in DRIVERS.items()
+    }
+    odds = sum((F.col(name) for name in parts), F.lit(float(model.intercept)))
+    return prepared.select(*OUTPUT_KEYS, *[part.alias(name) for name, part in parts.items()]).select(
+        *OUTPUT_KEYS, (1 / (1 + F.exp(-odds))).alias("score"), *parts
+    )
+
+
 # ---------------------------------------------------------------- single models
 
 

@@ -6,6 +6,7 @@ import functools
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,15 @@ def test_all_stages_run_from_what_earlier_ones_published(spark, small_dir, n_row
     # Neither the flight files nor the raw tables are there for the stages after the weather.
     again = stages.run_all_stages(spark, [], raw.schema, "/nowhere", f"{tmp_path}/out", start="per_group")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_delay_drivers_add_up_to_the_saved_model_s_scores(spark, small_dir, n_rows, tmp_path):
+    drivers = experiments.flight_delay_drivers(spark, small_dir, str(tmp_path)).toPandas()
+    parts = drivers[list(experiments.DRIVERS)]
+    assert len(drivers) == n_rows
+    assert parts.mean().abs().max() < 1e-6 and (parts.std() > 0).all()
+    rest = np.log(drivers["score"] / (1 - drivers["score"])) - parts.sum(axis=1)
+    assert rest.max() - rest.min() < 1e-9
+    saved = experiments.load_pipeline(spark, f"{tmp_path}/model", "logistic")
+    again = experiments.score_rows(*saved, experiments.merged_flights(spark, small_dir)).select("score").toPandas()["score"]
+    assert np.allclose(np.sort(again), np.sort(drivers["score"]), atol=1e-6)
