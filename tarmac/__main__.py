@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from tarmac.plans import evaluation, experiments, features, flights, weather
+from tarmac.plans import evaluation, experiments, features, flights, links, weather
 from tarmac.session import build_session
 from tarmac.streaming import jobs as streams
 
@@ -37,12 +37,13 @@ JOBS = {
         evaluation.per_airline_metrics, evaluation.compare_models, evaluation.roc_auc_binned,
         evaluation.calibrated_group_thresholds,
         evaluation.roc_curve_sklearn_points, evaluation.score_calibration, evaluation.score_drift_by_month,
+        evaluation.model_auc_difference, links.missed_connections, links.flight_history_features,
         flights.aircraft_previous_delay, weather.origin_weather_effect, weather.airport_day_status, weather.station_fallback_weather,
         experiments.weather_feature_table, experiments.fit_logistic, experiments.fit_random_forest,
         experiments.fit_boosted_trees, experiments.feature_importance, experiments.score_flights,
         experiments.save_and_reload_model, experiments.baseline_experiment, experiments.weather_experiment,
         experiments.time_split_experiment, experiments.per_group_experiment,
-        experiments.airline_models_experiment,
+        experiments.airline_models_experiment, experiments.flight_delay_drivers,
         streams.stream_clean_flights, streams.stream_daily_delay_rate, streams.stream_weather_upsert,
         streams.stream_score_flights, streams.upsert_cleaned_flights,
     )
