@@ -27,10 +27,11 @@ def _standardised(cols: Sequence[str]) -> list[Column]:
 
 def _units(train: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Per group with both classes: rows per class, and each feature's median, mean and deviation after filling gaps."""
+    # Rows are never dealt out by group: a large group would end up in one task.
     medians = train.groupBy("group").agg(F.array(*[F.percentile(F.col(c).cast("double"), 0.5) for c in cols]).alias("medians"))
     filled = [F.coalesce(F.col(c).cast("double"), F.col("medians")[i]) for i, c in enumerate(cols)]
     late = F.count_if(F.col(label) == 1)
-    units = train.join(medians, on="group").groupBy("group").agg(
+    units = train.join(F.broadcast(medians), on="group").groupBy("group").agg(
         F.first("medians").alias("medians"),
         F.array(*[F.coalesce(F.avg(v), F.lit(0.0)) for v in filled]).alias("means"),
         F.array(*[F.coalesce(F.nullif(F.stddev_pop(v), F.lit(0.0)), F.lit(1.0)) for v in filled]).alias("scales"),
@@ -44,7 +45,7 @@ def _newton_sums(rows: DataFrame, size: int, current: DataFrame) -> DataFrame:
     """Loss, gradient and curvature of every group at its current coefficients (the last one is the intercept)."""
     x = [F.col("x")[i] for i in range(size)] + [F.lit(1.0)]
     margin = sum((F.col("b")[i] * x[i] for i in range(size)), F.col("b")[size])
-    scored = rows.join(current, on="group").select("group", "x", "y", "weight", margin.alias("m"))
+    scored = rows.join(F.broadcast(current), on="group").select("group", "x", "y", "weight", margin.alias("m"))
     chance = 1 / (1 + F.exp(-F.col("m")))
     scored = scored.withColumns({"slope": F.col("weight") * (chance - F.col("y")), "bend": F.col("weight") * chance * (1 - chance)})
     # log(1 + e^m) - y m, written so that a large margin does not overflow.
@@ -69,7 +70,7 @@ def fit_logistic_groups(train: DataFrame, cols: Sequence[str], label: str = "Del
     units = spark.read.parquet(f"{folder}/units")
     y = (F.col(label) == 1).cast("double")
     weight = F.col("n") / (2 * F.when(F.col(label) == 1, F.col("n_late")).otherwise(F.col("n") - F.col("n_late")))
-    write_parquet(train.join(units, on="group").select("group", F.array(*_standardised(cols)).alias("x"), y.alias("y"), weight.alias("weight")), f"{folder}/rows")
+    write_parquet(train.join(F.broadcast(units), on="group").select("group", F.array(*_standardised(cols)).alias("x"), y.alias("y"), weight.alias("weight")), f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
     ridge = np.diag([1.0] * size + [0.0])
@@ -102,6 +103,6 @@ def fit_logistic_groups(train: DataFrame, cols: Sequence[str], label: str = "Del
 
 def score_groups(rows: DataFrame, group_models: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add ``score``, the chance of class 1 by the model of each row's ``group``; rows without a model are left out."""
-    joined = rows.join(group_models, on="group")
+    joined = rows.join(F.broadcast(group_models), on="group")
     margin = sum((F.col("coefficients")[i] * x for i, x in enumerate(_standardised(cols))), F.col("intercept"))
     return joined.withColumn("score", 1 / (1 + F.exp(-margin))).select(*rows.columns, "score")

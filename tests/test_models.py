@@ -105,3 +105,13 @@ def test_group_models_minimise_their_own_objective(spark):
         b = np.array([*model["coefficients"], model["intercept"]])
         slope = z.T @ (weight * (1 / (1 + np.exp(-z @ b)) - label)) + b * [1, 1, 1, 0]
         assert np.abs(slope).max() < 1e-5 and b[2] == 0
+
+
+def test_group_models_never_deal_rows_out_by_group(spark):
+    """One large group would then be sorted in a single task."""
+    from tarmac.operators import group_models
+
+    rows = spark.createDataFrame([("global", [1.0], 1.0, 1.0)], "group string, x array<double>, y double, weight double")
+    current = spark.createDataFrame([("global", [0.0, 0.0])], "group string, b array<double>")
+    plan = group_models._newton_sums(rows, 1, current)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
