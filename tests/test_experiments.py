@@ -166,3 +166,10 @@ def test_delay_drivers_add_up_to_the_saved_model_s_scores(spark, small_dir, n_ro
     saved = experiments.load_pipeline(spark, f"{tmp_path}/model", "logistic")
     again = experiments.score_rows(*saved, experiments.merged_flights(spark, small_dir)).select("score").toPandas()["score"]
     assert np.allclose(np.sort(again), np.sort(drivers["score"]), atol=1e-6)
+
+
+def test_training_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(experiments, "TRAINING_ROWS", 50)
+    rows = spark.range(0, 100 * cores, 1, cores)
+    assert experiments._on_all_cores(rows).rdd.getNumPartitions() == 2 * cores
