@@ -99,6 +99,15 @@ def test_duplicates_treat_nulls_as_equal(spark):
     assert [(r["a"], r["copies"]) for r in rows] == [(1, 2)]
 
 
+def test_duplicates_differ_in_any_column_and_shuffle_only_hashes_of_the_rest(spark):
+    rows = [(1, None, "x", 0.0, [None, "v"]), (1, "x", None, 0.0, [None, "v"]), (1, "x", None, 0.0, ["v", None]), (2, "y", "y", 0.0, None), (2, "y", "y", -0.0, None)]
+    df = spark.createDataFrame(rows, "a int, b string, c string, d double, e array<string>")
+    assert [(r["a"], r["copies"]) for r in cleaning.duplicate_rows(df, ["a"]).collect()] == [(2, 2)]
+    plan = cleaning.duplicate_rows(df.drop("e"), ["a"])._jdf.queryExecution().executedPlan().toString()
+    shuffled = next(line for line in plan.split("\n") if "Exchange" in line)
+    assert "(a#" in shuffled and "b#" not in shuffled and "c#" not in shuffled
+
+
 def test_plan_reads_only_needed_columns(spark, small_dir):
     from tarmac.plans import flights
 
