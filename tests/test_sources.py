@@ -102,6 +102,7 @@ def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, end):
             spark.conf.set(key, value)
         found = csv_source.read_csv_tree(spark, str(tmp_path), schema, tokens=(), line_breaks=True)
         assert spark.read.text(files).rdd.getNumPartitions() > 30
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
         assert sorted(map(str, found.collect())) == want
     finally:
         for key, value in before.items():
