@@ -71,3 +71,19 @@ def test_dictionary_follows_code_points(spark):
     df = spark.createDataFrame([(v,) for v in values for _ in range(2)], "c string")
     codes = {r["value"]: r["code"] for r in cleaning.code_dictionary(df, "c").collect()}
     assert codes == {v: i for i, v in enumerate(sorted(values, key=lambda v: v.encode("utf-8")))}
+
+
+def test_training_rows_get_encodings_of_the_other_folds(spark):
+    d = dt.date(2020, 1, 1)
+    rows = [(i, d, "A" if i % 3 else "B", "C" if i % 5 else None, i % 2 + 1, 1, 8, 1, int(i % 7 < 2)) for i in range(200)]
+    schema = f"id int, FlightDate date, Origin string, Dest string, Month int, DayOfWeek int, DepHour int, {feat.AIRLINE} int, Delayed int"
+    train = spark.createDataFrame(rows, schema).withColumn(feat.WEATHER_FEATURES[0], F.lit(1.0))
+    _, prepared = feat.fit_features(train, train, weather=True, impute=True, scale=False)
+    folds = dict(train.select("id", F.pmod(F.xxhash64(*train.columns), F.lit(feat.ENCODING_FOLDS))).collect())
+    overall = sum(r[-1] for r in rows) / len(rows)
+    for found in prepared.select("id", "f_te_origin_month", "f_te_route").collect():
+        own = rows[found["id"]]
+        for name, keys in (("f_te_origin_month", (2, 4)), ("f_te_route", (2, 3))):
+            others = [r[-1] for r in rows if all(r[k] == own[k] for k in keys) and folds[r[0]] != folds[own[0]]]
+            expected = overall if own[3] is None and 3 in keys else sum(others) / len(others)
+            assert found[name] == pytest.approx(expected)

@@ -78,6 +78,24 @@ def test_stratified_split_counts(spark):
     )
 
 
+def test_stored_rows_are_computed_once_for_a_split(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def costly(i):
+        computed.add(1)
+        return i * 3
+
+    def store(rows):
+        rows.write.parquet(f"{tmp_path}/rows")
+        return spark.read.parquet(f"{tmp_path}/rows")
+
+    df = spark.range(500).select(costly("id").alias("x"), (F.col("id") % 4 == 0).cast("int").alias("Delayed"))
+    stored = sorted(map(tuple, ranking.stratified_split(df, "Delayed", 0.2, 42, store=store).collect()))
+    assert computed.value == 500
+    assert stored == sorted(map(tuple, ranking.stratified_split(df, "Delayed", 0.2, 42).collect()))
+
+
 def test_split_does_not_reuse_the_sample_choice(spark):
     df = spark.range(2000).withColumn("Delayed", F.lit(0))
     sample = {r.id for r in ranking.exact_fraction_sample(df, 0.2, 42).collect()}
